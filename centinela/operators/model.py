@@ -74,7 +74,7 @@ def stratified_folds(grid: DataFrame, label: str = "dengue_SA", k: int = 5, seed
 
 
 def fit_logistic(df: DataFrame, features: list[str], label: str = "dengue_SA", max_iter: int = 100,
-                 tol: float = 1e-10):
+                 tol: float = 1e-8):
     """Unpenalised logistic regression with intercept; features zero-filled. Returns the MLlib model.
 
     Raises ConvergenceError when IRLS runs out of iterations or yields

@@ -38,3 +38,8 @@ def hash64(seed: int, key: str) -> str:
 
 DISEASE_LIST = "('Dengue', 'Leptospirosis', 'Meningitis Viral', 'Meningitis Bacteriana')"
 OPEN_LIST = "('notificado', 'seguimiento')"
+
+
+def is_nan(col: str) -> str:
+    """NaN test that survives DuckDB folding isnan() from Parquet statistics that omit NaN."""
+    return f"(lower(CAST({col} AS VARCHAR)) = 'nan')"

@@ -61,7 +61,7 @@ def _store_columns() -> list[tuple[str, T.DataType]]:
 
 
 def _missing_sql(name: str, dtype: T.DataType) -> str:
-    cond = f"{name} IS NULL OR isnan({name})" if isinstance(dtype, T.DoubleType) else f"{name} IS NULL"
+    cond = f"{name} IS NULL OR (lower(CAST({name} AS VARCHAR)) = 'nan')" if isinstance(dtype, T.DoubleType) else f"{name} IS NULL"
     return f"SELECT '{name}' AS column, count(*) FILTER (WHERE {cond}) AS n_missing, count(*) AS n_rows FROM notif_store"
 
 
@@ -75,7 +75,7 @@ NOTIFICATION_QUALITY_COUNTS_SQL = f"""WITH d AS (SELECT DISTINCT notification_id
 SELECT (SELECT count(*) FROM notif_store) AS total_rows, count(*) AS notifications,
        count(*) FILTER (WHERE {clean_id('cedula')} IS NULL) AS no_id,
        count(*) FILTER (WHERE {ymd('fecha_inicio_sintomas')} IS NULL) AS no_onset,
-       count(*) FILTER (WHERE latitud IS NULL OR longitud IS NULL OR isnan(latitud) OR isnan(longitud)
+       count(*) FILTER (WHERE latitud IS NULL OR longitud IS NULL OR (lower(CAST(latitud AS VARCHAR)) = 'nan') OR (lower(CAST(longitud AS VARCHAR)) = 'nan')
                         OR (latitud = 0 AND longitud = 0)) AS no_coordinates,
        count(*) FILTER (WHERE cedula = '1.111.111-1') AS placeholder
 FROM d"""
