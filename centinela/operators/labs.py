@@ -120,3 +120,8 @@ def flatten_case_labs(case_store: DataFrame) -> DataFrame:
     return case_store.select("case_id", F.posexplode("resultados_laboratorio").alias("pos", "r")).select(
         "case_id", (F.col("pos") + 1).cast("int").alias("pos"),
         "r.fecha_muestra", "r.estado", "r.test", "r.resultado")
+
+
+def finished(lab: DataFrame) -> DataFrame:
+    """Lab rows whose estado, trimmed and letter case ignored, is finalizado, with cedula_id."""
+    return lab.where(F.lower(F.trim("estado")) == FINISHED).withColumn("cedula_id", clean_id("cedula"))
