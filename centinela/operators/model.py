@@ -23,7 +23,7 @@ from centinela.schemas import COVARIATES
 
 INTERCEPT = "intercept"
 Z_975 = 1.959964
-SCORE_BUCKETS = 1024
+SCORE_BUCKETS = 65536
 
 # Stored trend-surface term names and the column names they stand for.
 TREND_TERM_ALIASES = {"xcoord^2": "xcoord_2", "xcoord*ycoord": "xcoord_ycoord", "ycoord^2": "ycoord_2"}

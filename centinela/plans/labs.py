@@ -90,11 +90,10 @@ def confirmed_case_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lab_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """All reconciliation alerts appended to one keyed table; appended twice to show a rerun adds nothing."""
+    """All reconciliation alerts appended to one keyed alert table (keys already there are skipped)."""
     alerts = alert_ops.lab_alerts(load(spark, root, "case_store"), load(spark, root, "lab_results"), DEFAULT_AS_OF)
     table = fresh_path(spark, "alerts")
     append_new(spark, alerts, table, alert_ops.ALERT_KEY)
-    append_new(spark, alerts, table, alert_ops.ALERT_KEY)
     return spark.read.parquet(table)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -111,14 +112,18 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     folds = mdl.stratified_folds(grid, LABEL, FOLDS, SEED).select("FID", LABEL, "fold")
     terms = mdl.trend_surface_terms(grid, altitude=False)
     cells = folds.join(terms, "FID").where(F.col("xcoord").isNotNull() & F.col("ycoord").isNotNull()).persist()
+
+    def fold_metrics(f: int) -> DataFrame:
+        model = mdl.fit_logistic(cells.where(F.col("fold") != f), mdl.TREND_TERMS, LABEL)
+        coefs = dict(mdl.coefficient_rows(model, mdl.TREND_TERMS))
+        scored = mdl.score(cells.where(F.col("fold") == f), coefs, mdl.TREND_TERMS,
+                           threshold=CV_THRESHOLD, inclusive=True)
+        return mdl.with_metrics(mdl.confusion_counts(scored, LABEL, by=["fold"]))
+
     try:
-        per_fold = []
-        for f in range(FOLDS):
-            model = mdl.fit_logistic(cells.where(F.col("fold") != f), mdl.TREND_TERMS, LABEL)
-            coefs = dict(mdl.coefficient_rows(model, mdl.TREND_TERMS))
-            scored = mdl.score(cells.where(F.col("fold") == f), coefs, mdl.TREND_TERMS,
-                               threshold=CV_THRESHOLD, inclusive=True)
-            per_fold.append(mdl.with_metrics(mdl.confusion_counts(scored, LABEL, by=["fold"])))
+        # The k fits are independent Spark jobs; submitting them together keeps the cluster busy.
+        with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+            per_fold = list(pool.map(fold_metrics, range(FOLDS)))
         table = per_fold[0]
         for df in per_fold[1:]:
             table = table.unionByName(df)
