@@ -43,11 +43,11 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str]) ->
 
     try:
         existing = spark.read.parquet(path).select(*key)
-        new = df.join(existing, on=key, how="left_anti")
     except AnalysisException:
-        new = df
+        df.write.parquet(path)  # a new table: every row is new, nothing to stage
+        return spark.read.parquet(path)
     staged_path = fresh_path(spark, "staged")
-    new.write.parquet(staged_path)
+    df.join(existing, on=key, how="left_anti").write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     staged.write.mode("append").parquet(path)
     return staged
