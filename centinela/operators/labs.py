@@ -11,6 +11,8 @@ nested worklist) touch rows individually.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, functions as F
 
 from centinela.functions.ids import clean_id
@@ -26,6 +28,26 @@ BY_PERSON_AND_DISEASE = "person_disease"
 BY_PERSON = "person"
 
 
+@dataclass(frozen=True)
+class LabPolicy:
+    """How lab rows settle a case.
+
+    match: BY_PERSON_AND_DISEASE or BY_PERSON.
+    finished_only: only finished rows count as matched (a pending sample is no sample).
+    pending_resets: an unfinished row puts the case back in follow-up when it is the last row.
+    unknown_resets: a finished row without a known result puts the case back in follow-up.
+    The default is the current rule; other combinations reproduce earlier variants.
+    """
+
+    match: str = BY_PERSON_AND_DISEASE
+    finished_only: bool = False
+    pending_resets: bool = False
+    unknown_resets: bool = False
+
+
+DEFAULT_POLICY = LabPolicy()
+
+
 def lab_key_columns(match: str) -> list[str]:
     return ["cedula_id", "evento_key"] if match == BY_PERSON_AND_DISEASE else ["cedula_id"]
 
@@ -58,32 +80,57 @@ def _sort_key(match: str):
                     F.col("fecha_muestra"), *[F.col(c) for c in order_columns(match)])
 
 
-def lab_summary(lab: DataFrame, match: str = BY_PERSON_AND_DISEASE) -> DataFrame:
-    """Per lab key: n_lab (matched rows, repeats counted) and the last deciding result."""
-    keys = lab_key_columns(match)
+def _as_policy(match_or_policy) -> LabPolicy:
+    return match_or_policy if isinstance(match_or_policy, LabPolicy) else LabPolicy(match=match_or_policy)
+
+
+def row_outcome(policy: LabPolicy):
+    """Status a single lab row would set on its own, or NULL when the row decides nothing."""
+    finished = F.lower(F.trim("estado")) == FINISHED
+    by_result = F.element_at(F.create_map(*[F.lit(x) for kv in OUTCOME.items() for x in kv]), F.col("resultado_key"))
+    out = F.when(F.col("deciding"), by_result)
+    if policy.unknown_resets:
+        out = out.when(finished, F.lit(FOLLOW_UP))
+    if policy.pending_resets:
+        out = out.when(~finished, F.lit(FOLLOW_UP))
+    return out
+
+
+def matched_lab(lab: DataFrame, policy: LabPolicy = DEFAULT_POLICY) -> DataFrame:
     prepared = prepare_lab(lab).where(F.col("cedula_id").isNotNull())
-    last = F.max(F.when(F.col("deciding"), F.struct(_sort_key(match).alias("k"), F.col("resultado_key").alias("r"))))
-    return prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lab"), last["r"].alias("last_result"))
+    if policy.finished_only:
+        prepared = prepared.where(F.lower(F.trim("estado")) == FINISHED)
+    return prepared
+
 
+def lab_summary(lab: DataFrame, match=BY_PERSON_AND_DISEASE) -> DataFrame:
+    """Per lab key: n_lab (matched rows, repeats counted) and the outcome of the last deciding row."""
+    policy = _as_policy(match)
+    keys = lab_key_columns(policy.match)
+    prepared = matched_lab(lab, policy).withColumn("_outcome", row_outcome(policy))
+    last = F.max(F.when(F.col("_outcome").isNotNull(),
+                        F.struct(_sort_key(policy.match).alias("k"), F.col("_outcome").alias("o"))))
+    return prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lab"), last["o"].alias("last_outcome"))
 
-def reconcile(cases: DataFrame, lab: DataFrame, match: str = BY_PERSON_AND_DISEASE) -> DataFrame:
-    """Cases with estado_anterior, the reconciled estado, n_lab and last_result.
+
+def reconcile(cases: DataFrame, lab: DataFrame, match=BY_PERSON_AND_DISEASE) -> DataFrame:
+    """Cases with estado_anterior, the reconciled estado and n_lab.
 
     Open cases with matched rows take the outcome of their last deciding
     row, or follow-up when none decides; open cases without matched rows
-    and closed cases keep their status.
+    and closed cases keep their status. `match` is a match key or a LabPolicy.
     """
-    keys = lab_key_columns(match)
-    summary = lab_summary(lab, match)
+    policy = _as_policy(match)
+    keys = lab_key_columns(policy.match)
+    summary = lab_summary(lab, policy)
     joined = prepare_cases(cases).join(summary, keys, "left")
     n_lab = F.coalesce(F.col("n_lab"), F.lit(0)).cast("bigint")
-    outcome = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in OUTCOME.items() for x in kv]),
-                                      F.col("last_result")), F.lit(FOLLOW_UP))
+    outcome = F.coalesce(F.col("last_outcome"), F.lit(FOLLOW_UP))
     new_state = (F.when(F.col("estado").isin(*OPEN_STATES) & (n_lab > 0), outcome)
                  .otherwise(F.col("estado")))
     return joined.select(*[c for c in cases.columns if c != "estado"],
                          F.col("estado").alias("estado_anterior"), new_state.alias("estado"),
-                         n_lab.alias("n_lab"), "last_result")
+                         n_lab.alias("n_lab"))
 
 
 def ranked_lab_rows(lab: DataFrame, match: str = BY_PERSON_AND_DISEASE) -> DataFrame:

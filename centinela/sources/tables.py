@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -51,3 +51,24 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str]) ->
     staged = spark.read.parquet(staged_path)
     staged.write.mode("append").parquet(path)
     return staged
+
+
+def update_by_key(target: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """Set the fields present in `changes` on matching `target` rows; other rows and fields unchanged.
+
+    Written as a left join so the result can be saved as a new snapshot.
+    """
+    changed = [c for c in changes.columns if c not in key]
+    renamed = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in changed],
+                             F.lit(True).alias("_matched"))
+    joined = target.join(renamed, key, "left")
+    return joined.select(*[
+        F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in changed else F.col(c)
+        for c in target.columns])
+
+
+def query_views(spark: SparkSession, frames: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Register `frames` as temporary views under their names and run `sql` over them."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -255,3 +255,32 @@ def test_sanitized_names_and_collisions():
         "Media Geométrica": "Media_Geométrica", "a (b)=c": "a_b_c", "tab\there": "tab_here", "x;y": "x_y"}
     with pytest.raises(ValueError):
         sanitized_names(["a b", "a;b"])
+
+
+def test_policy_finished_only_treats_pending_as_no_sample(spark):
+    c, l = [(1, "12345672", "Dengue", "notificado")], [lab_row(3, "en proceso", None)]
+    policy = labs.LabPolicy(finished_only=True)
+    assert status(spark, c, l, policy) == {1: "notificado"}
+    assert alerts.open_cases_without_sample(case_frame(spark, c), lab_frame(spark, l), policy).count() == 1
+
+
+def test_policy_pending_resets_after_positive(spark):
+    l = [lab_row(1, "finalizado", "positivo"), lab_row(5, "recibido", None)]
+    c = [(1, "12345672", "Dengue", "notificado")]
+    assert status(spark, c, l, labs.LabPolicy(pending_resets=True)) == {1: "seguimiento"}
+    assert status(spark, c, l) == {1: "confirmado"}
+
+
+def test_policy_unknown_result_resets(spark):
+    l = [lab_row(1, "finalizado", "positivo"), lab_row(5, "finalizado", None)]
+    c = [(1, "12345672", "Dengue", "notificado")]
+    assert status(spark, c, l, labs.LabPolicy(unknown_resets=True)) == {1: "seguimiento"}
+    assert status(spark, c, l) == {1: "confirmado"}
+
+
+def test_update_by_key_sets_only_given_fields(spark):
+    from centinela.sources.tables import update_by_key
+
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "id int, s string, n int")
+    changes = spark.createDataFrame([(2, "z")], "id int, s string")
+    assert sorted(map(tuple, update_by_key(target, changes, ["id"]).collect())) == [(1, "a", 10), (2, "z", 20)]
