@@ -81,3 +81,22 @@ def provider_kinds(notifs: DataFrame, kinds: list[str] = PROVIDER_KINDS, default
         kind = F.when(lowered.contains(k), F.lit(k)) if kind is None else kind.when(lowered.contains(k), F.lit(k))
     kind = kind.otherwise(F.lit(default))
     return base.groupBy("prestador").agg(F.count(F.lit(1)).alias("n")).select("prestador", kind.alias("tipo"), "n")
+
+
+def reporting_delay(notifs: DataFrame) -> DataFrame:
+    """Days from symptom onset to report per disease and onset week: count, mean, median, 90th percentile, max.
+
+    One row per notification first; percentiles are exact (linear interpolation)
+    and kept per group as value counts, whose size is bounded by the range of
+    delays, not by the number of reports.
+    """
+    from centinela.functions.dates import epi_week, epi_year
+
+    base = one_per_notification(notifs, ["evento", "fecha_inicio_sintomas", "timestamp"])
+    onset = parse_ymd("fecha_inicio_sintomas")
+    dated = base.select("evento", onset.alias("onset"),
+                        F.datediff(F.to_date("timestamp"), onset).alias("delay")).where(F.col("delay").isNotNull())
+    return dated.groupBy("evento", epi_year("onset").alias("AE"), epi_week("onset").alias("SE")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("delay").alias("mean_days"),
+        F.percentile("delay", 0.5).alias("median_days"), F.percentile("delay", 0.9).alias("p90_days"),
+        F.max("delay").alias("max_days"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from centinela.operators import enrich, quality
-from centinela.plans.duck import clean_id, hash64, norm_text, ymd
+from centinela.plans.duck import clean_id, epi_week, epi_year, hash64, norm_text, ymd
 from centinela.schemas import SHARED_FIELDS, union_disease_fields
 from centinela.sources.tables import load
 
@@ -55,6 +55,11 @@ def sample_cohort(spark: SparkSession, root: str) -> DataFrame:
     return enrich.sample_cohort(load(spark, root, "lab_results"), COHORT_SIZE, SEED)
 
 
+def notification_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Reporting delay (onset to report, in days) per disease and epidemiological week of onset."""
+    return quality.reporting_delay(load(spark, root, "notif_store"))
+
+
 def _store_columns() -> list[tuple[str, T.DataType]]:
     return ([("notification_id", T.LongType()), ("topic", T.StringType())] + SHARED_FIELDS
             + union_disease_fields() + [("timestamp", T.TimestampNTZType())])
@@ -121,3 +126,11 @@ SAMPLE_COHORT_SQL = f"""WITH l AS (SELECT *, {clean_id('cedula')} AS cedula_id F
     c AS (SELECT cedula_id FROM p ORDER BY {hash64(SEED, 'cedula_id')}, cedula_id LIMIT {COHORT_SIZE})
 SELECT l.cedula_id, cedula, nombre, apellido, evento, fecha_muestra, estado, test, resultado
 FROM l JOIN c USING (cedula_id)"""
+
+NOTIFICATION_DELAY_SQL = f"""WITH d AS (SELECT DISTINCT notification_id, evento, fecha_inicio_sintomas, timestamp FROM notif_store),
+    o AS (SELECT evento, {ymd('fecha_inicio_sintomas')} AS onset, timestamp FROM d),
+    x AS (SELECT evento, onset, CAST(CAST(timestamp AS DATE) - onset AS INTEGER) AS delay FROM o
+          WHERE onset IS NOT NULL AND timestamp IS NOT NULL)
+SELECT evento, {epi_year('onset')} AS AE, {epi_week('onset')} AS SE, count(*) AS n, avg(delay) AS mean_days,
+       quantile_cont(delay, 0.5) AS median_days, quantile_cont(delay, 0.9) AS p90_days, max(delay) AS max_days
+FROM x GROUP BY ALL"""
