@@ -284,3 +284,15 @@ def test_update_by_key_sets_only_given_fields(spark):
     target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "id int, s string, n int")
     changes = spark.createDataFrame([(2, "z")], "id int, s string")
     assert sorted(map(tuple, update_by_key(target, changes, ["id"]).collect())) == [(1, "a", 10), (2, "z", 20)]
+
+
+def test_calendar_table_gives_published_weeks(spark):
+    from centinela.operators.notifications import epi_weeks_from_calendar
+
+    # a published calendar whose 2018 starts on Monday 1 January (made up for the test)
+    cal = spark.createDataFrame([(2018, 1, dt.date(2018, 1, 1), dt.date(2018, 1, 7)),
+                                 (2018, 2, dt.date(2018, 1, 8), dt.date(2018, 1, 14))],
+                                "AE int, SE int, start date, `end` date")
+    df = spark.createDataFrame([(dt.date(2018, 1, 7),), (dt.date(2018, 1, 8),), (dt.date(2024, 12, 29),)], "d date")
+    got = sorted((r["d"], r["AE"], r["SE"]) for r in epi_weeks_from_calendar(df, "d", cal).collect())
+    assert got == [(dt.date(2018, 1, 7), 2018, 1), (dt.date(2018, 1, 8), 2018, 2), (dt.date(2024, 12, 29), None, None)]
