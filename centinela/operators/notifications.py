@@ -12,13 +12,16 @@ from centinela.functions.text import normalize_text
 def one_per_notification(notifs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Drop re-appended copies: one row per notification_id.
 
-    Copies are identical rows, so projecting first keeps the shuffle narrow;
-    the aggregate is partial on the map side.
+    The store guarantees that rows sharing a notification_id are identical
+    copies, so a distinct over the projected columns yields one row per
+    report. That is a hash aggregate with a partial (map-side) step; a
+    keyed first() would fall back to a sort-based aggregate for text
+    columns. Projecting first keeps the shuffle narrow.
     """
     if columns is not None:
         cols = ["notification_id"] + [c for c in columns if c != "notification_id"]
         notifs = notifs.select(*cols)
-    return notifs.dropDuplicates(["notification_id"])
+    return notifs.distinct()
 
 
 def with_case_keys(notifs: DataFrame) -> DataFrame:

@@ -34,12 +34,12 @@ def quality_counts(notifs: DataFrame) -> DataFrame:
     """Rows, distinct reports, and reports lacking a clean ID, an onset or coordinates; placeholder IDs."""
     lat, lon = F.col("latitud"), F.col("longitud")
     no_coords = (lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon) | ((lat == 0) & (lon == 0)))
-    per = notifs.groupBy("notification_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first(clean_id("cedula").isNull()).alias("no_id"),
-        F.first(parse_ymd("fecha_inicio_sintomas").isNull()).alias("no_onset"),
-        F.first(no_coords).alias("no_coordinates"),
-        F.first(F.coalesce(F.col("cedula") == PLACEHOLDER_ID, F.lit(False))).alias("placeholder"))
+    # Copies of a report are identical rows, so grouping on the id and its flags is one group per report.
+    per = notifs.groupBy(
+        "notification_id", clean_id("cedula").isNull().alias("no_id"),
+        parse_ymd("fecha_inicio_sintomas").isNull().alias("no_onset"), no_coords.alias("no_coordinates"),
+        F.coalesce(F.col("cedula") == PLACEHOLDER_ID, F.lit(False)).alias("placeholder")).agg(
+        F.count(F.lit(1)).alias("copies"))
     return per.agg(F.sum("copies").cast("bigint").alias("total_rows"),
                    F.count(F.lit(1)).alias("notifications"),
                    *[F.count_if(c).alias(c) for c in ("no_id", "no_onset", "no_coordinates", "placeholder")])
