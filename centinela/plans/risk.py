@@ -80,9 +80,19 @@ def risk_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_map_features(spark: SparkSession, root: str) -> DataFrame:
-    """One GeoJSON feature per cell; the layer is also written as a FeatureCollection file."""
-    features = spatial.map_features(_grid(spark, root), mdl.risk_classes(_favourability(spark, root)))
-    spatial.feature_collection(features).write.text(fresh_path(spark, "risk_map"))
+    """One GeoJSON feature per cell; the layer is also written as a GeoJSON file.
+
+    A layer within the cell limit is written as one FeatureCollection
+    document; a larger one as newline-delimited features (one per line), so
+    no single task ever assembles an unbounded document.
+    """
+    grid = _grid(spark, root)
+    features = spatial.map_features(grid, mdl.risk_classes(_favourability(spark, root)))
+    path = fresh_path(spark, "risk_map")
+    if grid.count() <= spatial.MAX_BROADCAST_CELLS:
+        spatial.feature_collection(features).write.text(path)
+    else:
+        features.select("feature").write.text(path)
     return features
 
 

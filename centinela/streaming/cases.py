@@ -5,9 +5,11 @@ only) and a table of stream candidates, one row per delivery. Each
 micro-batch appends its candidates, then recomputes the new cases of the
 (person, disease) groups it touched from all candidates of those groups,
 so the result after any sequence of batches equals opening every candidate
-at once in (onset, notification_id) order. A late report with an early
-onset therefore re-decides its group instead of being judged against cases
-opened out of order. Each batch writes its snapshot to its own batch_id
+at once in (onset, notification_id) order. Candidates are stored by hash
+bucket of (person, disease), so a batch reads only the buckets it touched.
+A late report with an early onset therefore re-decides its group instead
+of being judged against cases opened out of order. Each batch writes its
+snapshot to its own batch_id
 folder and reads only earlier ones, so a re-run batch recomputes the same
 snapshot and a restart opens nothing twice. No watermark is used.
 """
@@ -18,9 +20,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from centinela.functions.ids import clean_id
 from centinela.operators.cases import KEY, open_cases, split_valid
 from centinela.operators.messages import DELIVERY_KEY, accepted_rows, classify_deliveries
 
+# Candidates are stored in this many hash buckets of (person, disease); a batch reads only those it touches.
+GROUP_BUCKETS = 32
+
+
+def group_bucket(cedula: str = "cedula", evento: str = "evento"):
+    return F.pmod(F.xxhash64(clean_id(cedula), F.col(evento)), F.lit(GROUP_BUCKETS)).cast("int")
+
 
 def first_delivery_per_notification(candidates: DataFrame) -> DataFrame:
     """One delivery per notification_id: the smallest (topic, kpartition, koffset)."""
@@ -47,15 +57,18 @@ class StreamCaseOpener:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fields = ["evento", "cedula", "fecha_inicio_sintomas"]
-        arrived = accepted_rows(classify_deliveries(batch), fields).select(*DELIVERY_KEY, "notification_id", *fields)
+        arrived = (accepted_rows(classify_deliveries(batch), fields).select(*DELIVERY_KEY, "notification_id", *fields)
+                   .withColumn("group_bucket", group_bucket()))
         seen = self._latest(spark, "candidates", batch_id)
         if seen is not None:
             arrived = arrived.join(seen.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
-        arrived.write.mode("overwrite").parquet(
+        arrived.repartition("group_bucket").write.mode("overwrite").partitionBy("group_bucket").parquet(
             f"{self.root}/candidates/batch_id={batch_id}")
-        all_candidates = spark.read.parquet(f"{self.root}/candidates").where(F.col("batch_id") <= batch_id)
         fresh = spark.read.parquet(f"{self.root}/candidates/batch_id={batch_id}")
+        buckets = [r[0] for r in fresh.select("group_bucket").distinct().collect()]  # at most GROUP_BUCKETS
         touched = split_valid(fresh)[0].select(*KEY).distinct()
+        all_candidates = (spark.read.parquet(f"{self.root}/candidates")
+                          .where((F.col("batch_id") <= batch_id) & F.col("group_bucket").isin(*buckets)))
         group_candidates = split_valid(first_delivery_per_notification(all_candidates))[0].join(
             touched, KEY, "left_semi")
         reopened = open_cases(group_candidates, self.existing, self.days)
