@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from centinela.functions.hashing import seeded_uniform
 from centinela.operators.ranking import bucketed_running_sum, rank_in_buckets
-from centinela.schemas import COVARIATES
 
 INTERCEPT = "intercept"
 Z_975 = 1.959964

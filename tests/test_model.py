@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from centinela.operators import model
 from centinela.schemas import COVARIATES

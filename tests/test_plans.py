@@ -1,6 +1,5 @@
 """Physical plans: no Python evaluation, no nested-loop or Cartesian joins in the range and interval joins."""
 
-import importlib
 
 import pytest
 
