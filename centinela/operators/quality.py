@@ -100,3 +100,39 @@ def reporting_delay(notifs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg("delay").alias("mean_days"),
         F.percentile("delay", 0.5).alias("median_days"), F.percentile("delay", 0.9).alias("p90_days"),
         F.max("delay").alias("max_days"))
+
+
+# Symptom flags reported as 'S' (yes) or 'N' (no), in the store's column order.
+SYMPTOM_FLAGS = [
+    "fiebre", "dolor_abdominal_intenso_continuo", "cefalea", "edemas", "dolor_retroorbitario", "sangrado_mucosas",
+    "nauseas_vomitos", "sangrado_grave", "exantema", "letargia_irritabilidad", "mialgias_artralgias", "shock",
+    "sindrome_hemorragiparo", "compromiso_renal", "compromiso_hepatico", "sintomatologia_digestiva", "ictericia",
+    "hiperemia_conjuntival", "neumonia_neumonitis", "lesiones_piel", "convulsion", "petequias",
+    "signos_irritacion_meningea", "alteracion_conciencia", "hipopefusion_periferica", "paciente_grave",
+]
+
+
+def severity_profile(notifs: DataFrame) -> DataFrame:
+    """Per disease and epidemiological year of onset: reports, hospitalised, in intensive care, hospitalised share."""
+    from centinela.functions.dates import epi_year
+
+    base = one_per_notification(notifs, ["evento", "fecha_inicio_sintomas", "internado", "tipo_internado"])
+    hosp = F.upper(F.trim("internado")) == "SI"
+    icu = hosp & (F.upper(F.trim("tipo_internado")) == "CTI")
+    agg = base.groupBy("evento", epi_year(parse_ymd("fecha_inicio_sintomas")).alias("AE")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(hosp).alias("hospitalised"), F.count_if(icu).alias("intensive_care"))
+    return agg.withColumn("hospitalised_share", F.col("hospitalised") / F.col("n"))
+
+
+def symptom_profile(notifs: DataFrame, flags: list[str] = SYMPTOM_FLAGS) -> DataFrame:
+    """Per disease and symptom: reports with the flag filled in, reports with 'S', and their share (one scan)."""
+    base = one_per_notification(notifs, ["evento", *flags])
+    aggs = []
+    for i, f in enumerate(flags):
+        v = F.upper(F.trim(f))
+        aggs += [F.count(v).alias(f"r{i}"), F.count_if(v == "S").alias(f"y{i}")]
+    wide = base.groupBy("evento").agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(f).alias("symptom"), F.col(f"r{i}").alias("n_reported"),
+                               F.col(f"y{i}").alias("n_yes")) for i, f in enumerate(flags)])
+    long = wide.select("evento", F.explode(pairs).alias("p")).select("evento", "p.*")
+    return long.where(F.col("n_reported") > 0).withColumn("share_yes", F.col("n_yes") / F.col("n_reported"))

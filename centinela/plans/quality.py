@@ -60,6 +60,16 @@ def notification_delay(spark: SparkSession, root: str) -> DataFrame:
     return quality.reporting_delay(load(spark, root, "notif_store"))
 
 
+def severity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Hospitalisation and intensive-care counts per disease and onset year."""
+    return quality.severity_profile(load(spark, root, "notif_store"))
+
+
+def symptom_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of reports with each symptom, per disease."""
+    return quality.symptom_profile(load(spark, root, "notif_store"))
+
+
 def _store_columns() -> list[tuple[str, T.DataType]]:
     return ([("notification_id", T.LongType()), ("topic", T.StringType())] + SHARED_FIELDS
             + union_disease_fields() + [("timestamp", T.TimestampNTZType())])
@@ -134,3 +144,22 @@ NOTIFICATION_DELAY_SQL = f"""WITH d AS (SELECT DISTINCT notification_id, evento,
 SELECT evento, {epi_year('onset')} AS AE, {epi_week('onset')} AS SE, count(*) AS n, avg(delay) AS mean_days,
        quantile_cont(delay, 0.5) AS median_days, quantile_cont(delay, 0.9) AS p90_days, max(delay) AS max_days
 FROM x GROUP BY ALL"""
+
+SEVERITY_PROFILE_SQL = f"""WITH d AS (SELECT DISTINCT notification_id, evento, fecha_inicio_sintomas, internado, tipo_internado
+                    FROM notif_store),
+    o AS (SELECT *, {ymd('fecha_inicio_sintomas')} AS onset FROM d)
+SELECT evento, {epi_year('onset')} AS AE, count(*) AS n,
+       count(*) FILTER (WHERE upper(trim(internado)) = 'SI') AS hospitalised,
+       count(*) FILTER (WHERE upper(trim(internado)) = 'SI' AND upper(trim(tipo_internado)) = 'CTI') AS intensive_care,
+       count(*) FILTER (WHERE upper(trim(internado)) = 'SI') / count(*) AS hospitalised_share
+FROM o GROUP BY ALL"""
+
+
+def _symptom_sql(flag: str) -> str:
+    return (f"SELECT evento, '{flag}' AS symptom, count(upper(trim({flag}))) AS n_reported, "
+            f"count(*) FILTER (WHERE upper(trim({flag})) = 'S') AS n_yes FROM d GROUP BY evento")
+
+
+SYMPTOM_PROFILE_SQL = f"""WITH d AS (SELECT DISTINCT notification_id, evento, {', '.join(quality.SYMPTOM_FLAGS)} FROM notif_store),
+    l AS ({' UNION ALL '.join(_symptom_sql(f) for f in quality.SYMPTOM_FLAGS)})
+SELECT evento, symptom, n_reported, n_yes, n_yes / n_reported AS share_yes FROM l WHERE n_reported > 0"""
