@@ -133,14 +133,24 @@ def reconcile(cases: DataFrame, lab: DataFrame, match=BY_PERSON_AND_DISEASE) ->
                          n_lab.alias("n_lab"))
 
 
-def ranked_lab_rows(lab: DataFrame, match: str = BY_PERSON_AND_DISEASE) -> DataFrame:
+def open_keys(cases: DataFrame, match: str = BY_PERSON_AND_DISEASE) -> DataFrame:
+    """Distinct lab keys of the open cases: the only keys whose lab rows are nested or alerted on."""
+    keys = lab_key_columns(match)
+    return prepare_cases(cases).where(F.col("estado").isin(*OPEN_STATES) & F.col("cedula_id").isNotNull()) \
+        .select(*keys).distinct()
+
+
+def ranked_lab_rows(lab: DataFrame, match: str = BY_PERSON_AND_DISEASE, only_keys: DataFrame | None = None) -> DataFrame:
     """Matched-row order numbered 1.. within each lab key (lab_seq).
 
     Ranks are taken per (key, sample date) and offset by the counts of
     earlier dates, so a key with very many rows is spread over tasks.
+    With `only_keys`, lab rows of other keys are dropped first.
     """
     keys = lab_key_columns(match)
     prepared = prepare_lab(lab).where(F.col("cedula_id").isNotNull())
+    if only_keys is not None:
+        prepared = prepared.join(only_keys, keys, "left_semi")
     order = [F.col(c).asc_nulls_first() for c in order_columns(match)]
     return rank_in_buckets(prepared, keys, F.col("fecha_muestra"), order, name="lab_seq")
 
@@ -148,11 +158,12 @@ def ranked_lab_rows(lab: DataFrame, match: str = BY_PERSON_AND_DISEASE) -> DataF
 def worklist(cases: DataFrame, lab: DataFrame, match: str = BY_PERSON_AND_DISEASE) -> DataFrame:
     """Open cases with every matched lab row nested in matched-row order (empty when none).
 
-    Note: the nested array of a key is as long as that key's lab history,
-    and every case of the key carries it; reconciliation itself never needs it.
+    Only lab rows of keys with an open case are gathered. The nested array
+    of a key is as long as that key's lab history, and every open case of
+    the key carries it; reconciliation itself never needs it.
     """
     keys = lab_key_columns(match)
-    prepared = prepare_lab(lab).where(F.col("cedula_id").isNotNull())
+    prepared = prepare_lab(lab).where(F.col("cedula_id").isNotNull()).join(open_keys(cases, match), keys, "left_semi")
     row = F.struct("fecha_muestra", "estado", "test", "resultado")
     nested = prepared.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(_sort_key(match).alias("k"), row.alias("v")))).alias("_labs"))
