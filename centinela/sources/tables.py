@@ -72,3 +72,26 @@ def query_views(spark: SparkSession, frames: dict[str, DataFrame], sql: str) ->
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write left its _SUCCESS marker in `path`."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write `df` to `path` unless a completed write is already there.
+
+    Used for per-batch folders of streaming jobs: a re-run batch has the
+    same input, so a committed folder already holds its output. Nothing is
+    ever deleted; an interrupted attempt leaves only hidden temporary files.
+    """
+    spark = df.sparkSession
+    if committed(spark, path):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from centinela.functions.ids import clean_id
 from centinela.operators.cases import KEY, open_cases, split_valid
 from centinela.operators.messages import DELIVERY_KEY, accepted_rows, classify_deliveries
+from centinela.sources.tables import write_once
 
 # Candidates are stored in this many hash buckets of (person, disease); a batch reads only those it touches.
 GROUP_BUCKETS = 32
@@ -62,9 +63,12 @@ class StreamCaseOpener:
         seen = self._latest(spark, "candidates", batch_id)
         if seen is not None:
             arrived = arrived.join(seen.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
-        arrived.repartition("group_bucket").write.mode("overwrite").partitionBy("group_bucket").parquet(
-            f"{self.root}/candidates/batch_id={batch_id}")
-        fresh = spark.read.parquet(f"{self.root}/candidates/batch_id={batch_id}")
+        write_once(arrived.repartition("group_bucket"), f"{self.root}/candidates/batch_id={batch_id}",
+                   partition_by=["group_bucket"])
+        try:
+            fresh = spark.read.parquet(f"{self.root}/candidates/batch_id={batch_id}")
+        except AnalysisException:
+            return  # nothing new arrived in this batch
         buckets = [r[0] for r in fresh.select("group_bucket").distinct().collect()]  # at most GROUP_BUCKETS
         touched = split_valid(fresh)[0].select(*KEY).distinct()
         all_candidates = (spark.read.parquet(f"{self.root}/candidates")
@@ -77,8 +81,7 @@ class StreamCaseOpener:
             last = previous.agg(F.max("batch_id")).first()[0]
             kept = previous.where(F.col("batch_id") == last).drop("batch_id").join(touched, KEY, "left_anti")
             reopened = kept.unionByName(reopened)
-        reopened.write.mode("overwrite").parquet(
-            f"{self.root}/cases/batch_id={batch_id}")
+        write_once(reopened, f"{self.root}/cases/batch_id={batch_id}")
 
 
 def start_stream_case_opening(deliveries: DataFrame, root: str, existing: DataFrame, checkpoint: str,
@@ -90,6 +93,11 @@ def start_stream_case_opening(deliveries: DataFrame, root: str, existing: DataFr
 
 
 def read_stream_cases(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(f"{root.rstrip('/')}/cases")
+    """The latest snapshot of cases opened from the stream (empty when none was opened)."""
+    try:
+        df = spark.read.parquet(f"{root.rstrip('/')}/cases")
+    except AnalysisException:
+        return spark.createDataFrame([], "case_id bigint, cedula_id bigint, evento string, onset date, "
+                                         "estado string, AE int, SE int")
     last = df.agg(F.max("batch_id")).first()[0]
     return df.where(F.col("batch_id") == last).drop("batch_id")

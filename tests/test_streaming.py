@@ -85,3 +85,13 @@ def test_stream_case_opening_equals_one_batch(spark, deliveries, data_dir, scrat
     once = stream_cases.first_delivery_per_notification(cands)
     expected = sorted(tuple(r) for r in case_ops.open_cases(once, existing).collect())
     assert streamed == expected and len(expected) > 0
+
+
+def test_retried_batch_adds_nothing(spark, deliveries, scratch):
+    handler = bronze.BronzeIngest(f"{scratch}/retry")
+    handler(deliveries, 0)
+    first = bronze.read_all_bronze(spark, f"{scratch}/retry", ["topic", "kpartition", "koffset"]).count()
+    handler(deliveries, 0)  # the same batch again, as after a failure before the commit
+    assert bronze.read_all_bronze(spark, f"{scratch}/retry", ["topic", "kpartition", "koffset"]).count() == first
+    handler(deliveries, 1)  # a later batch replaying the same deliveries
+    assert bronze.read_all_bronze(spark, f"{scratch}/retry", ["topic", "kpartition", "koffset"]).count() == first
