@@ -67,3 +67,14 @@ def test_greedy_fold_matches_python(spark, days):
     df = spark.createDataFrame(rows, "notification_id bigint, cedula string, fecha_inicio_sintomas string, evento string")
     got = sorted((r["onset"] - d0).days for r in cases.open_cases(df).collect())
     assert got == python_fold(days)
+
+
+def test_incremental_rerun_opens_nothing_more(spark, data_dir, scratch):
+    from centinela.plans import cases as jobs
+
+    root = f"{data_dir}/sf0.001"
+    table = f"{scratch}/case_table"
+    stored = cases.case_keys(spark.read.parquet(f"{root}/case_store.parquet"))
+    stored.select("case_id", "cedula_id", "evento", "onset", "estado", "AE", "SE").write.parquet(table)
+    assert jobs.open_cases_incremental(spark, root, table).count() > 0
+    assert jobs.open_cases_incremental(spark, root, table).count() == 0
