@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
+from centinela.functions.dates import epi_week, epi_year
 from centinela.functions.ids import clean_id
 from centinela.operators.ranking import rank_in_buckets
 from centinela.schemas import CONFIRMED, FOLLOW_UP, OPEN_STATES, RULED_OUT
@@ -183,3 +184,24 @@ def flatten_case_labs(case_store: DataFrame) -> DataFrame:
 def finished(lab: DataFrame) -> DataFrame:
     """Lab rows whose estado, trimmed and letter case ignored, is finalizado, with cedula_id."""
     return lab.where(F.lower(F.trim("estado")) == FINISHED).withColumn("cedula_id", clean_id("cedula"))
+
+
+def test_positivity(lab: DataFrame) -> DataFrame:
+    """Per disease, epidemiological year and week of sampling, and test: how many samples were
+    taken, how many finished with a result, the positive, negative and indeterminate counts, and
+    the positive share of finished results (NULL when none finished).
+
+    Every lab row counts, identical repeats included; rows without a sample date
+    fall in the NULL week. Each task pre-aggregates its rows, so the shuffle
+    carries at most one row per (disease, week, test) per task, whatever the size
+    of the lab table or of any one person's history.
+    """
+    prepared = prepare_lab(lab)
+    decided, result = F.col("deciding"), F.col("resultado_key")
+    counts = prepared.groupBy(F.col("evento_key").alias("evento"), epi_year("fecha_muestra").alias("AE"),
+                              epi_week("fecha_muestra").alias("SE"), "test").agg(
+        F.count(F.lit(1)).alias("samples"), F.count_if(decided).alias("finished"),
+        F.count_if(decided & (result == POSITIVE)).alias("positive"),
+        F.count_if(decided & (result == NEGATIVE)).alias("negative"),
+        F.count_if(decided & (result == INDETERMINATE)).alias("indeterminate"))
+    return counts.withColumn("positivity", F.when(F.col("finished") > 0, F.col("positive") / F.col("finished")))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
-from centinela.functions.dates import parse_ymd
+from centinela.functions.dates import age_years, epi_week, epi_year, parse_ymd
 from centinela.functions.ids import PLACEHOLDER_ID, clean_id, id_verdict
 from centinela.functions.text import normalize_text
 from centinela.operators.notifications import one_per_notification
@@ -90,8 +90,6 @@ def reporting_delay(notifs: DataFrame) -> DataFrame:
     and kept per group as value counts, whose size is bounded by the range of
     delays, not by the number of reports.
     """
-    from centinela.functions.dates import epi_week, epi_year
-
     base = one_per_notification(notifs, ["evento", "fecha_inicio_sintomas", "timestamp"])
     onset = parse_ymd("fecha_inicio_sintomas")
     dated = base.select("evento", onset.alias("onset"),
@@ -114,8 +112,6 @@ SYMPTOM_FLAGS = [
 
 def severity_profile(notifs: DataFrame) -> DataFrame:
     """Per disease and epidemiological year of onset: reports, hospitalised, in intensive care, hospitalised share."""
-    from centinela.functions.dates import epi_year
-
     base = one_per_notification(notifs, ["evento", "fecha_inicio_sintomas", "internado", "tipo_internado"])
     hosp = F.upper(F.trim("internado")) == "SI"
     icu = hosp & (F.upper(F.trim("tipo_internado")) == "CTI")
@@ -136,3 +132,40 @@ def symptom_profile(notifs: DataFrame, flags: list[str] = SYMPTOM_FLAGS) -> Data
                                F.col(f"y{i}").alias("n_yes")) for i, f in enumerate(flags)])
     long = wide.select("evento", F.explode(pairs).alias("p")).select("evento", "p.*")
     return long.where(F.col("n_reported") > 0).withColumn("share_yes", F.col("n_yes") / F.col("n_reported"))
+
+
+# Age bands of the age-sex profile: (label, lowest age, highest age) in completed years.
+AGE_BANDS = [("0-4", 0, 4), ("5-14", 5, 14), ("15-24", 15, 24), ("25-34", 25, 34), ("35-44", 35, 44),
+             ("45-54", 45, 54), ("55-64", 55, 64), ("65+", 65, 130)]
+UNKNOWN = "desconocido"
+
+
+def plausible_age(age: Column) -> Column:
+    return F.when(age.between(AGE_BANDS[0][1], AGE_BANDS[-1][2]), age)
+
+
+def onset_age(birth_text: str = "fecha_nacimiento", onset_text: str = "fecha_inicio_sintomas",
+              reported: str = "edad") -> Column:
+    """Age at onset: completed years from the birth and onset dates when both parse to a plausible
+    age (0-130), else the reported age when plausible, else NULL."""
+    computed = age_years(parse_ymd(birth_text), parse_ymd(onset_text))
+    return F.coalesce(plausible_age(computed), plausible_age(F.col(reported)))
+
+
+def age_band(age: Column) -> Column:
+    band = F.lit(UNKNOWN)
+    for label, low, high in reversed(AGE_BANDS):
+        band = F.when(age.between(low, high), F.lit(label)).otherwise(band)
+    return band
+
+
+def age_sex_profile(notifs: DataFrame) -> DataFrame:
+    """Reports per disease, epidemiological year of onset, age band and sex (the population pyramid of
+    each disease and season). Sex is M or F after trimming and upper-casing, else 'desconocido'; so is
+    the band of a report without a plausible age. One row per notification first."""
+    base = one_per_notification(notifs, ["evento", "fecha_inicio_sintomas", "fecha_nacimiento", "edad", "sexo"])
+    sex = F.upper(F.trim("sexo"))
+    return base.groupBy(
+        "evento", epi_year(parse_ymd("fecha_inicio_sintomas")).alias("AE"),
+        age_band(onset_age()).alias("age_group"),
+        F.when(sex.isin("M", "F"), sex).otherwise(F.lit(UNKNOWN)).alias("sexo")).agg(F.count(F.lit(1)).alias("n"))

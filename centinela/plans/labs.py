@@ -8,7 +8,7 @@ from centinela.operators import alerts as alert_ops
 from centinela.operators import cases as case_ops
 from centinela.operators import labs as lab_ops
 from centinela.plans.cases import CASE_WINDOW_DAYS, OPEN_CASES_INCREMENTAL_SQL
-from centinela.plans.duck import OPEN_LIST, clean_id
+from centinela.plans.duck import OPEN_LIST, clean_id, epi_week, epi_year
 from centinela.schemas import NOTIFIED, SHARED_FIELDS
 from centinela.session import fresh_path
 from centinela.sources.tables import append_new, load, write_snapshot
@@ -204,3 +204,21 @@ SELECT rec.case_id, rec.new_estado AS estado, rec.AE, rec.SE,
 FROM rec LEFT JOIN wl USING (cedula_id, ek)
 UNION ALL
 SELECT case_id, estado, AE, SE, CAST(NULL AS INTEGER) FROM newc"""
+
+
+def lab_positivity(spark: SparkSession, root: str) -> DataFrame:
+    """Test positivity per disease, epidemiological week of sampling and test."""
+    return lab_ops.test_positivity(load(spark, root, "lab_results"))
+
+
+LAB_POSITIVITY_SQL = f"""WITH l AS (SELECT lower(trim(evento)) AS evento, fecha_muestra, test, lower(trim(resultado)) AS r,
+                  lower(trim(estado)) = 'finalizado'
+                  AND lower(trim(resultado)) IN ('positivo', 'negativo', 'indeterminado') AS decided
+           FROM lab_results)
+SELECT evento, {epi_year('fecha_muestra')} AS AE, {epi_week('fecha_muestra')} AS SE, test, count(*) AS samples,
+       count(*) FILTER (WHERE decided) AS finished, count(*) FILTER (WHERE decided AND r = 'positivo') AS positive,
+       count(*) FILTER (WHERE decided AND r = 'negativo') AS negative,
+       count(*) FILTER (WHERE decided AND r = 'indeterminado') AS indeterminate,
+       CASE WHEN count(*) FILTER (WHERE decided) > 0
+            THEN count(*) FILTER (WHERE decided AND r = 'positivo') / count(*) FILTER (WHERE decided) END AS positivity
+FROM l GROUP BY ALL"""

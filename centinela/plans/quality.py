@@ -70,6 +70,11 @@ def symptom_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.symptom_profile(load(spark, root, "notif_store"))
 
 
+def age_sex_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Reports per disease, onset year, age band and sex."""
+    return quality.age_sex_profile(load(spark, root, "notif_store"))
+
+
 def _store_columns() -> list[tuple[str, T.DataType]]:
     return ([("notification_id", T.LongType()), ("topic", T.StringType())] + SHARED_FIELDS
             + union_disease_fields() + [("timestamp", T.TimestampNTZType())])
@@ -163,3 +168,25 @@ def _symptom_sql(flag: str) -> str:
 SYMPTOM_PROFILE_SQL = f"""WITH d AS (SELECT DISTINCT notification_id, evento, {', '.join(quality.SYMPTOM_FLAGS)} FROM notif_store),
     l AS ({' UNION ALL '.join(_symptom_sql(f) for f in quality.SYMPTOM_FLAGS)})
 SELECT evento, symptom, n_reported, n_yes, n_yes / n_reported AS share_yes FROM l WHERE n_reported > 0"""
+
+
+def _ymd_number(d: str) -> str:
+    return f"(year({d}) * 10000 + month({d}) * 100 + day({d}))"
+
+
+def _plausible(age: str) -> str:
+    return f"CASE WHEN {age} BETWEEN {quality.AGE_BANDS[0][1]} AND {quality.AGE_BANDS[-1][2]} THEN {age} END"
+
+
+_BAND_CASE = ("CASE " + " ".join(f"WHEN age BETWEEN {lo} AND {hi} THEN '{label}'" for label, lo, hi in quality.AGE_BANDS)
+              + f" ELSE '{quality.UNKNOWN}' END")
+
+AGE_SEX_PROFILE_SQL = f"""WITH d AS (SELECT DISTINCT notification_id, evento, fecha_inicio_sintomas, fecha_nacimiento, edad, sexo
+                    FROM notif_store),
+    o AS (SELECT *, {ymd('fecha_inicio_sintomas')} AS onset, {ymd('fecha_nacimiento')} AS birth FROM d),
+    a AS (SELECT *, CAST(floor(({_ymd_number('onset')} - {_ymd_number('birth')}) / 10000.0) AS INTEGER) AS computed FROM o),
+    b AS (SELECT *, coalesce({_plausible('computed')}, {_plausible('edad')}) AS age FROM a)
+SELECT evento, {epi_year('onset')} AS AE, {_BAND_CASE} AS age_group,
+       CASE WHEN upper(trim(sexo)) IN ('M', 'F') THEN upper(trim(sexo)) ELSE '{quality.UNKNOWN}' END AS sexo,
+       count(*) AS n
+FROM b GROUP BY ALL"""

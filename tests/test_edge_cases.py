@@ -296,3 +296,50 @@ def test_calendar_table_gives_published_weeks(spark):
     df = spark.createDataFrame([(dt.date(2018, 1, 7),), (dt.date(2018, 1, 8),), (dt.date(2024, 12, 29),)], "d date")
     got = sorted((r["d"], r["AE"], r["SE"]) for r in epi_weeks_from_calendar(df, "d", cal).collect())
     assert got == [(dt.date(2018, 1, 7), 2018, 1), (dt.date(2018, 1, 8), 2018, 2), (dt.date(2024, 12, 29), None, None)]
+
+
+def test_positivity_counts_repeats_and_skips_unfinished(spark):
+    schema = "cedula string, evento string, fecha_muestra date, estado string, test string, resultado string"
+    day = dt.date(2024, 3, 5)
+    lab = spark.createDataFrame([
+        ("1", "Dengue ", day, "Finalizado", "PCR", "Positivo "),
+        ("1", "Dengue ", day, "Finalizado", "PCR", "Positivo "),   # identical repeat counts again
+        ("2", "dengue", day, "finalizado", "PCR", "negativo"),
+        ("3", "DENGUE", day, "finalizado", "PCR", None),           # finished without a result
+        ("4", "dengue", day, "en proceso", "PCR", None),
+        ("5", "dengue", None, "finalizado", "PCR", "indeterminado"),
+        ("6", "dengue", None, "recibido", "PCR", None),
+    ], schema)
+    rows = {(r["AE"], r["SE"]): r for r in labs.test_positivity(lab).collect()}
+    dated = rows[(2024, 10)]
+    assert (dated["evento"], dated["samples"], dated["finished"], dated["positive"], dated["negative"]) == (
+        "dengue", 5, 3, 2, 1)
+    assert dated["positivity"] == pytest.approx(2 / 3)
+    undated = rows[(None, None)]
+    assert (undated["samples"], undated["finished"], undated["indeterminate"], undated["positivity"]) == (2, 1, 1, 0.0)
+
+
+def test_positivity_is_null_without_finished_results(spark):
+    lab = spark.createDataFrame([("1", "Dengue", dt.date(2024, 3, 5), "recibido", "PCR", None)],
+                                "cedula string, evento string, fecha_muestra date, estado string, test string, resultado string")
+    (row,) = labs.test_positivity(lab).collect()
+    assert row["samples"] == 1 and row["finished"] == 0 and row["positivity"] is None
+
+
+def test_age_sex_profile_bands_and_fallbacks(spark):
+    from centinela.operators import quality
+
+    schema = ("notification_id bigint, evento string, fecha_inicio_sintomas string, fecha_nacimiento string, "
+              "edad int, sexo string")
+    store = spark.createDataFrame([
+        (1, "Dengue", "2024-03-05", "2019-03-06", 9, "m"),          # turns 5 the next day: band 0-4, sex M
+        (1, "Dengue", "2024-03-05", "2019-03-06", 9, "m"),          # re-appended copy counts once
+        (2, "Dengue", "2024-03-05", "2030-01-01", 40, " F "),       # birth after onset: reported age
+        (3, "Dengue", "2024-03-05", "sin dato", 200, "X"),          # no plausible age, unknown sex
+        (4, "Dengue", "sin dato", "1950-01-01", 70, None),          # no onset: NULL year, reported age
+        (5, "Dengue", "2024-03-05", "1959-03-05", None, "F"),       # 65th birthday on onset day
+    ], schema)
+    got = sorted((tuple(r) for r in quality.age_sex_profile(store).collect()), key=repr)
+    assert got == sorted([("Dengue", 2024, "0-4", "M", 1), ("Dengue", 2024, "35-44", "F", 1),
+                          ("Dengue", 2024, "desconocido", "desconocido", 1), ("Dengue", None, "65+", "desconocido", 1),
+                          ("Dengue", 2024, "65+", "F", 1)], key=repr)
