@@ -84,6 +84,10 @@ def sample_cohort(lab: DataFrame, n: int = 80, seed: int = 42) -> DataFrame:
         "cedula_id", *[c for c in lab.columns])
 
 
+# Up to this many draws are broadcast to the numbered register; more are joined by shuffle.
+MAX_BROADCAST_DRAWS = 1_000_000
+
+
 def sample_with_replacement(addresses: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """n reproducible draws with replacement: draw i takes row floor(u_i m) of the sorted register.
 
@@ -96,4 +100,6 @@ def sample_with_replacement(addresses: DataFrame, n: int = 1000, seed: int = 42)
     m = addresses.count()
     draws = spark.range(n).select(F.col("id").cast("int").alias("draw"),
                                   (F.floor(seeded_uniform(seed, F.col("id")) * m) + 1).cast("int").alias("_row"))
-    return F.broadcast(draws).join(numbered, "_row", "inner").select("draw", *ADDRESS_COLUMNS)
+    if n <= MAX_BROADCAST_DRAWS:
+        draws = F.broadcast(draws)
+    return draws.join(numbered, "_row", "inner").select("draw", *ADDRESS_COLUMNS)

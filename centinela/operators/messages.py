@@ -124,12 +124,21 @@ def encode_messages(notifs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return messages, unrouted
 
 
+# Reports without a timestamp are numbered in runs of this many notification IDs per task.
+NULL_TIME_BUCKET_IDS = 1_000_000
+
+
 def sequence_keys(notifs: DataFrame) -> DataFrame:
     """Producer keys '1', '2', ... per topic in (timestamp asc NULL last, notification_id) order.
 
-    Ranked per (topic, day) and offset by earlier days, so a topic is not one task.
+    Ranked per (topic, hour of timestamp) and offset by the counts of earlier
+    hours, so neither a topic nor a busy day is one task. Reports without a
+    timestamp come last and are split by ranges of notification_id instead.
     """
-    bucket = F.coalesce(F.to_date("timestamp"), F.lit("9999-12-31").cast("date"))
+    ts = F.col("timestamp")
+    hour = F.year(ts) * 100000 + F.dayofyear(ts) * 100 + F.hour(ts)
+    bucket = F.struct(F.coalesce(hour, F.lit(10 ** 9)).alias("h"),
+                      F.when(ts.isNull(), F.floor(F.col("notification_id") / NULL_TIME_BUCKET_IDS)).alias("i"))
     ranked = rank_in_buckets(notifs.select("topic", "notification_id", "timestamp"), ["topic"], bucket,
                              [F.col("timestamp").asc_nulls_last(), F.col("notification_id").asc()], name="_seq")
     return ranked.select("topic", "notification_id", F.col("_seq").cast("string").alias("seq_key"))

@@ -61,18 +61,24 @@ def place_keys(notifs: DataFrame) -> DataFrame:
         normalize_text("departamento").alias("departamento_key"))
 
 
+# Calendars up to this many weeks (about two thousand years) are broadcast; longer ones are joined by shuffle.
+MAX_BROADCAST_WEEKS = 100_000
+
+
 def epi_weeks_from_calendar(df: DataFrame, date_col: str, calendar: DataFrame) -> DataFrame:
     """AE and SE of `date_col` looked up in a week calendar (AE, SE, start, end dates, inclusive).
 
     For parity with a published calendar that differs from the rule. The
-    calendar is small (53 rows a year); dates are matched by equi-join on
-    the calendar year of the date and its neighbours, then the range test,
-    so no date meets more than three years of weeks. Dates outside the
-    calendar get NULL.
+    calendar is small (53 rows a year) and broadcast after a size check.
+    Dates are matched by equi-join on the calendar year of the date and its
+    neighbours, then the range test, so no date meets more than three years
+    of weeks. Dates outside the calendar get NULL.
     """
-    cal = F.broadcast(calendar.select(F.col("AE").cast("int").alias("_AE"), F.col("SE").cast("int").alias("_SE"),
-                                      F.col("start").alias("_start"), F.col("end").alias("_end"))
-                      .withColumn("_y", F.explode(F.array(F.col("_AE") - 1, F.col("_AE"), F.col("_AE") + 1))))
+    cal = (calendar.select(F.col("AE").cast("int").alias("_AE"), F.col("SE").cast("int").alias("_SE"),
+                           F.col("start").alias("_start"), F.col("end").alias("_end"))
+           .withColumn("_y", F.explode(F.array(F.col("_AE") - 1, F.col("_AE"), F.col("_AE") + 1))))
+    if calendar.count() <= MAX_BROADCAST_WEEKS:
+        cal = F.broadcast(cal)
     keyed = df.withColumn("_y", F.year(date_col))
     cond = (keyed["_y"] == cal["_y"]) & F.col(date_col).between(cal["_start"], cal["_end"])
     return keyed.join(cal, cond, "left").drop("_y", "_start", "_end").withColumnRenamed(

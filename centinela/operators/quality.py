@@ -58,7 +58,7 @@ def lab_disease_names(lab: DataFrame, notifs: DataFrame) -> DataFrame:
         .withColumn("known", F.lit(True))
     names = lab.groupBy("evento").agg(F.count(F.lit(1)).alias("lab_rows")).withColumn(
         "normalized", F.lower(F.trim("evento")))
-    return names.join(F.broadcast(known), "normalized", "left").select(
+    return names.join(known, "normalized", "left").select(
         "evento", "lab_rows", "normalized", F.coalesce("known", F.lit(False)).alias("known"))
 
 

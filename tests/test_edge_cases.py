@@ -343,3 +343,16 @@ def test_age_sex_profile_bands_and_fallbacks(spark):
     assert got == sorted([("Dengue", 2024, "0-4", "M", 1), ("Dengue", 2024, "35-44", "F", 1),
                           ("Dengue", 2024, "desconocido", "desconocido", 1), ("Dengue", None, "65+", "desconocido", 1),
                           ("Dengue", 2024, "65+", "F", 1)], key=repr)
+
+
+def test_sequence_keys_match_a_plain_sort(spark):
+    t = dt.datetime(2024, 1, 1, 10, 0, 0)
+    rows = [("a", 5, t), ("a", 3, t), ("a", 9, None), ("a", 2_000_001, None), ("a", 1, None),
+            ("a", 7, t + dt.timedelta(hours=30)), ("a", 8, t - dt.timedelta(days=400)), ("b", 4, None)]
+    df = spark.createDataFrame(rows, "topic string, notification_id bigint, timestamp timestamp_ntz")
+    got = sorted((r["topic"], r["notification_id"], r["seq_key"]) for r in messages.sequence_keys(df).collect())
+    expected = []
+    for topic in "ab":
+        ordered = sorted((r for r in rows if r[0] == topic), key=lambda r: (r[2] is None, r[2] or t, r[1]))
+        expected += [(topic, r[1], str(i + 1)) for i, r in enumerate(ordered)]
+    assert got == sorted(expected)
