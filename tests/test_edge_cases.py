@@ -356,3 +356,13 @@ def test_sequence_keys_match_a_plain_sort(spark):
         ordered = sorted((r for r in rows if r[0] == topic), key=lambda r: (r[2] is None, r[2] or t, r[1]))
         expected += [(topic, r[1], str(i + 1)) for i, r in enumerate(ordered)]
     assert got == sorted(expected)
+
+
+def test_department_weekly_cases_merge_spellings(spark):
+    rows = [(" Paysandú ", "Dengue", "confirmado", 2024, 3), ("paysandu", "Dengue", "descartado", 2024, 3),
+            ("PAYSANDÚ", "Dengue", "notificado", 2024, 4), ("Paysandú", "Dengue", "confirmado", None, 3),
+            (None, "Dengue", "seguimiento", 2024, 3)]
+    cases = spark.createDataFrame(rows, "departamento string, evento string, estado string, AE int, SE int")
+    got = sorted((tuple(r) for r in curves.department_weekly_cases(cases).collect()), key=repr)
+    assert got == sorted([("paysandu", "Dengue", 2024, 3, 2, 1, 1), ("paysandu", "Dengue", 2024, 4, 1, 0, 0),
+                          (None, "Dengue", 2024, 3, 1, 0, 0)], key=repr)
