@@ -84,6 +84,28 @@ def accepted_rows(classified: DataFrame, fields: list[str] | None = None) -> Dat
         *[F.col(f"payload.{c}").alias(c) for c in chosen])
 
 
+def delivery_lag(messages: DataFrame) -> DataFrame:
+    """Per topic: accepted deliveries (replays once), those with a payload time, and the lag from
+    payload time to broker time in hours (mean, exact median and 90th percentile, max).
+
+    Lags are taken in whole minutes (floor). Exact percentiles keep one count
+    per distinct lag value in each partial aggregate, so their state is bounded
+    by the range of lags, not by the number of messages in a topic.
+    """
+    accepted = accepted_rows(classify_deliveries(messages), ["timestamp"])
+    def epoch(c: str) -> Column:
+        return F.col(c).cast("timestamp").cast("double")
+
+    seconds = epoch("ktimestamp") - epoch("timestamp")
+    timed = accepted.select("topic", F.floor(seconds / 60).alias("lag_minutes"))
+    return timed.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count("lag_minutes").alias("timed"),
+        (F.avg("lag_minutes") / 60).alias("mean_hours"),
+        (F.percentile("lag_minutes", 0.5) / 60).alias("median_hours"),
+        (F.percentile("lag_minutes", 0.9) / 60).alias("p90_hours"),
+        (F.max("lag_minutes") / 60).alias("max_hours"))
+
+
 def topic_columns(topic: str, extra: list[tuple[str, T.DataType]] | None = None) -> list[str]:
     return [f.name for f in payload_schema(topic, extra).fields]
 

@@ -366,3 +366,21 @@ def test_department_weekly_cases_merge_spellings(spark):
     got = sorted((tuple(r) for r in curves.department_weekly_cases(cases).collect()), key=repr)
     assert got == sorted([("paysandu", "Dengue", 2024, 3, 2, 1, 1), ("paysandu", "Dengue", 2024, 4, 1, 0, 0),
                           (None, "Dengue", 2024, 3, 1, 0, 0)], key=repr)
+
+
+def test_delivery_lag_counts_replays_once(spark):
+    t = dt.datetime(2024, 9, 1, 12, 0, 0)
+
+    def msg(offset, minutes_late, payload_time):
+        value = '{"evento": "Dengue"%s}' % ("" if payload_time is None else f', "timestamp": "{payload_time}"')
+        return ("notif_dengue", 0, offset, t + dt.timedelta(minutes=minutes_late, seconds=30),
+                str(offset).encode(), value.encode())
+
+    rows = [msg(1, 90, "2024-09-01 12:00:00"), msg(1, 90, "2024-09-01 12:00:00"),   # replayed delivery
+            msg(2, 30, "2024-09-01 12:00:00"), msg(3, 0, None), ("notif_dengue", 0, 4, t, None, b"{}")]
+    df = spark.createDataFrame(rows, "topic string, kpartition int, koffset bigint, ktimestamp timestamp_ntz, "
+                                     "key binary, value binary")
+    (row,) = messages.delivery_lag(df).collect()
+    assert (row["deliveries"], row["timed"]) == (3, 2)
+    assert (row["mean_hours"], row["median_hours"], row["max_hours"]) == (1.0, 1.0, 1.5)
+    assert row["p90_hours"] == pytest.approx(1.4)
