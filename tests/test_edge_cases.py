@@ -384,3 +384,42 @@ def test_delivery_lag_counts_replays_once(spark):
     assert (row["deliveries"], row["timed"]) == (3, 2)
     assert (row["mean_hours"], row["median_hours"], row["max_hours"]) == (1.0, 1.0, 1.5)
     assert row["p90_hours"] == pytest.approx(1.4)
+
+
+def _brute_reports_per_case(rows, days=30):
+    """Greedy 30-day rule and report linking written as a plain loop over (person, disease) groups."""
+    groups = {}
+    for nid, ced, day, ev in set(rows):
+        cid = clean_id_python(ced)
+        if cid is None or day is None or ev not in ("Dengue", "Leptospirosis"):
+            continue
+        groups.setdefault((cid, ev), []).append((day, nid))
+    out = {}
+    for (cid, ev), reports in groups.items():
+        current = None
+        for day, nid in sorted(reports):
+            if current is None or day - current[0] > days:
+                current = (day, nid)
+                out[current[1]] = [cid, ev, day, 0, set(), day]
+            entry = out[current[1]]
+            entry[3] += 1
+            entry[4].add(day)
+            entry[5] = max(entry[5], day)
+    return sorted((k, v[0], v[1], v[2], v[3], len(v[4]), v[5]) for k, v in out.items())
+
+
+def clean_id_python(text):
+    digits = "".join(ch for ch in (text or "") if ch not in " .-")
+    return int(digits) if digits.isdigit() and 1 <= len(digits) <= 18 else None
+
+
+def test_reports_per_case_matches_a_plain_loop(spark):
+    rows = [(1, "1.234.567-2", 0, "Dengue"), (1, "1.234.567-2", 0, "Dengue"),    # re-appended copy
+            (2, "12345672", 0, "Dengue"), (3, "12345672", 30, "Dengue"), (4, "12345672", 31, "Dengue"),
+            (5, "12345672", 61, "Dengue"), (6, "12345672", 62, "Dengue"), (7, "12345672", 10, "Leptospirosis"),
+            (8, "1.111.111-1", 5, "Dengue"), (9, "11111111", 5, "Dengue"), (10, "1.111.111-1", 40, "Dengue"),
+            (11, "abc", 5, "Dengue"), (12, "12345672", None, "Dengue"), (13, "12345672", 5, "Varicela")]
+    got = sorted((r["case_id"], r["cedula_id"], r["evento"], (r["onset"] - D0).days, r["n_reports"], r["n_days"],
+                  (r["last_onset"] - D0).days) for r in cases.reports_per_case(notifs(spark, rows)).collect())
+    assert got == _brute_reports_per_case(rows)
+    assert len(got) == cases.open_cases(notifs(spark, rows)).count()
