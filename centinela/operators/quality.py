@@ -30,19 +30,39 @@ def count_by_event(notifs: DataFrame) -> DataFrame:
     return one_per_notification(notifs, ["evento"]).groupBy("evento").agg(F.count(F.lit(1)).alias("n"))
 
 
-def quality_counts(notifs: DataFrame) -> DataFrame:
-    """Rows, distinct reports, and reports lacking a clean ID, an onset or coordinates; placeholder IDs."""
+QUALITY_FLAGS = ["no_id", "no_onset", "no_coordinates", "placeholder"]
+
+
+def report_flags(notifs: DataFrame, by: list[str] | None = None, late_days: int | None = None) -> DataFrame:
+    """One row per report: `by` columns, the quality flags, `copies` (stored rows) and, with
+    `late_days`, `late` (report date more than `late_days` days after a parsed onset)."""
     lat, lon = F.col("latitud"), F.col("longitud")
     no_coords = (lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon) | ((lat == 0) & (lon == 0)))
+    flags = [clean_id("cedula").isNull().alias("no_id"),
+             parse_ymd("fecha_inicio_sintomas").isNull().alias("no_onset"), no_coords.alias("no_coordinates"),
+             F.coalesce(F.col("cedula") == PLACEHOLDER_ID, F.lit(False)).alias("placeholder")]
+    if late_days is not None:
+        delay = F.datediff(F.to_date("timestamp"), parse_ymd("fecha_inicio_sintomas"))
+        flags.append(F.coalesce(delay > late_days, F.lit(False)).alias("late"))
     # Copies of a report are identical rows, so grouping on the id and its flags is one group per report.
-    per = notifs.groupBy(
-        "notification_id", clean_id("cedula").isNull().alias("no_id"),
-        parse_ymd("fecha_inicio_sintomas").isNull().alias("no_onset"), no_coords.alias("no_coordinates"),
-        F.coalesce(F.col("cedula") == PLACEHOLDER_ID, F.lit(False)).alias("placeholder")).agg(
-        F.count(F.lit(1)).alias("copies"))
+    return notifs.groupBy("notification_id", *(by or []), *flags).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def quality_counts(notifs: DataFrame) -> DataFrame:
+    """Rows, distinct reports, and reports lacking a clean ID, an onset or coordinates; placeholder IDs."""
+    per = report_flags(notifs)
     return per.agg(F.sum("copies").cast("bigint").alias("total_rows"),
                    F.count(F.lit(1)).alias("notifications"),
-                   *[F.count_if(c).alias(c) for c in ("no_id", "no_onset", "no_coordinates", "placeholder")])
+                   *[F.count_if(c).alias(c) for c in QUALITY_FLAGS])
+
+
+def provider_quality(notifs: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per care provider (as reported; NULL is its own group): reports, reports lacking a clean ID,
+    an onset or coordinates, placeholder IDs, and reports made more than `late_days` days after
+    onset, to find the reporting units whose notifications need follow-up."""
+    per = report_flags(notifs, ["prestador"], late_days)
+    return per.groupBy("prestador").agg(F.count(F.lit(1)).alias("notifications"),
+                                        *[F.count_if(c).alias(c) for c in QUALITY_FLAGS + ["late"]])
 
 
 def audit_ids(notifs: DataFrame, by: str = "departamento") -> DataFrame:

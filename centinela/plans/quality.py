@@ -13,6 +13,8 @@ from centinela.sources.tables import load
 NAME_PATTERN = "gonz"
 COHORT_SIZE = 80
 SEED = 42
+# A report made more than this many days after onset counts as late.
+LATE_DAYS = 7
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +29,11 @@ def notification_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_counts(load(spark, root, "notif_store"))
 
 
+def provider_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality and timeliness counts of the store per care provider."""
+    return quality.provider_quality(load(spark, root, "notif_store"), LATE_DAYS)
+
+
 def audit_person_ids(spark: SparkSession, root: str) -> DataFrame:
     return quality.audit_ids(load(spark, root, "notif_store"))
 
@@ -100,6 +107,17 @@ SELECT (SELECT count(*) FROM notif_store) AS total_rows, count(*) AS notificatio
        count(*) FILTER (WHERE cedula = '1.111.111-1') AS placeholder
 FROM d"""
 
+PROVIDER_QUALITY_SQL = f"""WITH d AS (SELECT DISTINCT notification_id, prestador, cedula, fecha_inicio_sintomas,
+                                      latitud, longitud, timestamp FROM notif_store)
+SELECT prestador, count(*) AS notifications,
+       count(*) FILTER (WHERE {clean_id('cedula')} IS NULL) AS no_id,
+       count(*) FILTER (WHERE {ymd('fecha_inicio_sintomas')} IS NULL) AS no_onset,
+       count(*) FILTER (WHERE latitud IS NULL OR longitud IS NULL OR (lower(CAST(latitud AS VARCHAR)) = 'nan') OR (lower(CAST(longitud AS VARCHAR)) = 'nan')
+                        OR (latitud = 0 AND longitud = 0)) AS no_coordinates,
+       count(*) FILTER (WHERE cedula = '1.111.111-1') AS placeholder,
+       count(*) FILTER (WHERE CAST(timestamp AS DATE) - {ymd('fecha_inicio_sintomas')} > {LATE_DAYS}) AS late
+FROM d GROUP BY prestador"""
+
 _DIGITS = "CAST(cid AS VARCHAR)"
 _WEIGHTED = " + ".join(f"CAST(substr({_DIGITS}, {i + 1}, 1) AS INTEGER) * {w}"
                        for i, w in enumerate((4, 5, 6, 7, 8, 9, 2)))

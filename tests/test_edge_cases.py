@@ -423,3 +423,18 @@ def test_reports_per_case_matches_a_plain_loop(spark):
                   (r["last_onset"] - D0).days) for r in cases.reports_per_case(notifs(spark, rows)).collect())
     assert got == _brute_reports_per_case(rows)
     assert len(got) == cases.open_cases(notifs(spark, rows)).count()
+
+
+def test_provider_quality_late_boundary(spark):
+    from centinela.operators import quality
+
+    noon = dt.datetime(2024, 3, 8, 12, 0, 0)
+    rows = [(1, "H", "2024-03-01", noon, "12345672", -56.1, -34.9),           # 7 days: on time
+            (1, "H", "2024-03-01", noon, "12345672", -56.1, -34.9),           # copy counts once
+            (2, "H", "2024-02-29", noon, "1.111.111-1", 0.0, 0.0),            # 8 days: late
+            (3, "H", "sin dato", noon, "abc", None, -34.9),                   # no onset: never late
+            (4, None, "2024-03-08", None, "12345672", -56.1, -34.9)]          # no report time
+    df = spark.createDataFrame(rows, "notification_id bigint, prestador string, fecha_inicio_sintomas string, "
+                                     "timestamp timestamp_ntz, cedula string, longitud double, latitud double")
+    got = {r["prestador"]: tuple(r)[1:] for r in quality.provider_quality(df).collect()}
+    assert got == {"H": (3, 1, 1, 2, 1, 1), None: (1, 0, 0, 0, 0, 0)}
