@@ -78,3 +78,25 @@ def test_incremental_rerun_opens_nothing_more(spark, data_dir, scratch):
     stored.select("case_id", "cedula_id", "evento", "onset", "estado", "AE", "SE").write.parquet(table)
     assert jobs.open_cases_incremental(spark, root, table).count() > 0
     assert jobs.open_cases_incremental(spark, root, table).count() == 0
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["12345672", "1.111.111-1", "9.876.543-2"]),
+                          st.integers(min_value=0, max_value=200), st.sampled_from(["Dengue", "Leptospirosis"])),
+                min_size=1, max_size=40))
+def test_reports_per_case_match_python(spark, reports):
+    d0 = dt.date(2022, 1, 1)
+    rows = [(i + 1, c, (d0 + dt.timedelta(days=d)).isoformat(), e) for i, (c, d, e) in enumerate(reports)]
+    df = spark.createDataFrame(rows, "notification_id bigint, cedula string, fecha_inicio_sintomas string, evento string")
+    got = sorted((r["cedula_id"], r["evento"], (r["onset"] - d0).days, r["n_reports"], r["n_days"],
+                  (r["last_onset"] - d0).days) for r in cases.reports_per_case(df).collect())
+    expected = []
+    for key in {(int(c.replace(".", "").replace("-", "")), e) for c, _, e in reports}:
+        days = [d for c, d, e in reports if (int(c.replace(".", "").replace("-", "")), e) == key]
+        opened = python_fold(days)
+        for i, start in enumerate(opened):
+            end = opened[i + 1] if i + 1 < len(opened) else None
+            mine = [d for d in days if d >= start and (end is None or d < end)]
+            expected.append((*key, start, len(mine), len(set(mine)), max(mine)))
+    assert got == sorted(expected)
+    assert sum(g[3] for g in got) == len(reports)
