@@ -31,6 +31,53 @@ def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists",
     return path
 
 
+# Keys of a batch are looked up in blocks of this many consecutive integer keys ...
+KEY_BLOCK = 1 << 20
+# ... as at most this many ranges of blocks; a batch touching more uses one [min, max] range.
+MAX_KEY_RANGES = 64
+
+
+def _key_ranges(new: DataFrame, key: str) -> list[tuple[int, int]]:
+    """Inclusive ranges covering the non-NULL integer keys of `new`: runs of adjacent key blocks."""
+    blocks = sorted(r[0] for r in new.where(F.col(key).isNotNull())
+                    .select(F.floor(F.col(key) / KEY_BLOCK).alias("b")).distinct()
+                    .limit(MAX_KEY_RANGES * 4 + 1).collect())
+    if len(blocks) > MAX_KEY_RANGES * 4:
+        lo, hi = new.agg(F.min(key), F.max(key)).first()
+        return [(lo, hi)]
+    runs: list[list[int]] = []
+    for b in blocks:
+        if runs and b == runs[-1][1] + 1:
+            runs[-1][1] = b
+        else:
+            runs.append([b, b])
+    if len(runs) > MAX_KEY_RANGES:
+        return [(runs[0][0] * KEY_BLOCK, (runs[-1][1] + 1) * KEY_BLOCK - 1)]
+    return [(a * KEY_BLOCK, (b + 1) * KEY_BLOCK - 1) for a, b in runs]
+
+
+def absent_from(new: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Rows of `new` whose integer `key` does not occur in `table` (NULL keys never match, so they stay).
+
+    `new` is a small batch and `table` a large one whose keys grow over time,
+    such as the notification store. The table is cut to the key ranges the
+    batch touches (runs of key blocks, a bounded number of them) with literal
+    bounds before the anti-join; Parquet row-group statistics prune on them,
+    so only the parts of the table that can hold a match are read and
+    shuffled. A batch spread over many blocks falls back to its [min, max]
+    range, which reads more, never less. The ranges cost one small
+    aggregate over `new`.
+    """
+    ranges = _key_ranges(new, key)
+    if not ranges:
+        return new
+    cond = None
+    for lo, hi in ranges:
+        part = F.col(key).between(F.lit(lo), F.lit(hi))
+        cond = part if cond is None else (cond | part)
+    return new.join(table.select(key).where(cond), key, "left_anti")
+
+
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append rows whose key is not yet in the table at `path`; returns the rows added.
 

@@ -68,3 +68,24 @@ def test_publish_replaces_and_export_checks_existence(spark, scratch):
     assert files.read_csv(spark, f"{scratch}/csv").count() == 2
     assert not catalog.export_csv_if_exists(spark, "io_test_db.missing", f"{scratch}/none")
     assert not os.path.exists(f"{scratch}/none")
+
+
+def test_absent_from_keeps_null_keys_and_reads_only_the_range(spark):
+    from centinela.sources.tables import absent_from
+
+    table = spark.createDataFrame([(i,) for i in range(1, 1001)] + [(None,)], "notification_id bigint")
+    new = spark.createDataFrame([(5, "a"), (1500, "b"), (None, "c"), (999, "d"), (999, "d")],
+                                "notification_id bigint, v string")
+    got = sorted((tuple(r) for r in absent_from(new, table, "notification_id").collect()), key=repr)
+    assert got == sorted([(1500, "b"), (None, "c")], key=repr)
+    empty = new.where("false")
+    assert absent_from(empty, table, "notification_id").count() == 0
+
+
+def test_key_ranges_merge_adjacent_blocks(spark):
+    from centinela.sources.tables import KEY_BLOCK, _key_ranges
+
+    ids = [3, KEY_BLOCK + 7, 10 * KEY_BLOCK, 10 * KEY_BLOCK + 1, None]
+    new = spark.createDataFrame([(i,) for i in ids], "notification_id bigint")
+    assert _key_ranges(new, "notification_id") == [(0, 2 * KEY_BLOCK - 1), (10 * KEY_BLOCK, 11 * KEY_BLOCK - 1)]
+    assert _key_ranges(new.where("notification_id IS NULL"), "notification_id") == []
