@@ -100,3 +100,25 @@ def test_reports_per_case_match_python(spark, reports):
             expected.append((*key, start, len(mine), len(set(mine)), max(mine)))
     assert got == sorted(expected)
     assert sum(g[3] for g in got) == len(reports)
+
+
+def python_arrival_fold(reports, days=30):
+    """reports: (notification_id, onset day, arrival or None); every report is compared with all cases opened so far."""
+    opened = []
+    for nid, day, _ in sorted(reports, key=lambda r: (r[2] is None, r[2] or 0, r[0])):
+        if all(abs(day - d) > days for d, _ in opened):
+            opened.append((day, nid))
+    return sorted(opened)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=200), st.one_of(st.none(), st.integers(0, 50))),
+                min_size=1, max_size=40))
+def test_arrival_order_fold_matches_python(spark, reports):
+    d0, t0 = dt.date(2022, 1, 1), dt.datetime(2022, 6, 1)
+    rows = [(i + 1, "12345672", (d0 + dt.timedelta(days=d)).isoformat(), "Dengue",
+             None if a is None else t0 + dt.timedelta(hours=a)) for i, (d, a) in enumerate(reports)]
+    df = spark.createDataFrame(rows, "notification_id bigint, cedula string, fecha_inicio_sintomas string, "
+                                     "evento string, timestamp timestamp_ntz")
+    got = sorted(((r["onset"] - d0).days, r["case_id"]) for r in cases.open_cases(df, arrival="timestamp").collect())
+    assert got == python_arrival_fold([(i + 1, d, a) for i, (d, a) in enumerate(reports)])
