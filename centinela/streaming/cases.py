@@ -8,10 +8,12 @@ so the result after any sequence of batches equals opening every candidate
 at once in (onset, notification_id) order. Candidates are stored by hash
 bucket of (person, disease), so a batch reads only the buckets it touched.
 A late report with an early onset therefore re-decides its group instead
-of being judged against cases opened out of order. Each batch writes its
-snapshot to its own batch_id
-folder and reads only earlier ones, so a re-run batch recomputes the same
-snapshot and a restart opens nothing twice. No watermark is used.
+of being judged against cases opened out of order. Each batch writes, to
+its own batch_id folders, only the cases of the groups it touched and then
+the list of those groups; the current cases of a group are those of the
+latest batch that lists it. A batch's output thus grows with what it
+touched, not with every case opened so far, a re-run batch writes nothing
+twice, and a restart opens nothing twice. No watermark is used.
 """
 
 from __future__ import annotations
@@ -76,12 +78,10 @@ class StreamCaseOpener:
         group_candidates = split_valid(first_delivery_per_notification(all_candidates))[0].join(
             touched, KEY, "left_semi")
         reopened = open_cases(group_candidates, self.existing, self.days)
-        previous = self._latest(spark, "cases", batch_id)
-        if previous is not None:
-            last = previous.agg(F.max("batch_id")).first()[0]
-            kept = previous.where(F.col("batch_id") == last).drop("batch_id").join(touched, KEY, "left_anti")
-            reopened = kept.unionByName(reopened)
+        # Cases first, then the groups they settle: until the group list is
+        # written, readers keep the groups' earlier cases.
         write_once(reopened, f"{self.root}/cases/batch_id={batch_id}")
+        write_once(touched, f"{self.root}/groups/batch_id={batch_id}")
 
 
 def start_stream_case_opening(deliveries: DataFrame, root: str, existing: DataFrame, checkpoint: str,
@@ -93,11 +93,15 @@ def start_stream_case_opening(deliveries: DataFrame, root: str, existing: DataFr
 
 
 def read_stream_cases(spark: SparkSession, root: str) -> DataFrame:
-    """The latest snapshot of cases opened from the stream (empty when none was opened)."""
+    """Current cases opened from the stream: for each (person, disease), the cases of the latest batch
+    that settled it (empty when none was opened)."""
+    base = root.rstrip("/")
     try:
-        df = spark.read.parquet(f"{root.rstrip('/')}/cases")
+        groups = spark.read.parquet(f"{base}/groups")
+        cases = spark.read.parquet(f"{base}/cases")
     except AnalysisException:
         return spark.createDataFrame([], "case_id bigint, cedula_id bigint, evento string, onset date, "
                                          "estado string, AE int, SE int")
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    latest = groups.groupBy(*KEY).agg(F.max("batch_id").alias("batch_id"))
+    columns = [c for c in cases.columns if c != "batch_id"]
+    return cases.join(latest, [*KEY, "batch_id"], "left_semi").select(*columns)

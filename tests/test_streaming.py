@@ -95,3 +95,28 @@ def test_retried_batch_adds_nothing(spark, deliveries, scratch):
     assert bronze.read_all_bronze(spark, f"{scratch}/retry", ["topic", "kpartition", "koffset"]).count() == first
     handler(deliveries, 1)  # a later batch replaying the same deliveries
     assert bronze.read_all_bronze(spark, f"{scratch}/retry", ["topic", "kpartition", "koffset"]).count() == first
+
+
+def test_stream_batches_redecide_only_touched_groups(spark, scratch):
+    import datetime as dt
+    import json
+
+    schema = "topic string, kpartition int, koffset bigint, ktimestamp timestamp_ntz, key binary, value binary"
+    t = dt.datetime(2024, 9, 1)
+
+    def delivery(offset, nid, cedula, onset):
+        # made-up report for the test
+        value = json.dumps({"evento": "Dengue", "cedula": cedula, "fecha_inicio_sintomas": onset})
+        return ("notif_dengue", 0, offset, t, str(nid).encode(), value.encode())
+
+    existing = spark.createDataFrame([], "case_id bigint, cedula_id bigint, evento string, onset date")
+    opener = stream_cases.StreamCaseOpener(f"{scratch}/stream_cases", existing)
+    opener(spark.createDataFrame([delivery(1, 10, "12345672", "2024-02-10"),
+                                  delivery(2, 20, "23456783", "2024-03-01")], schema), 0)
+    later = spark.createDataFrame([delivery(3, 30, "12345672", "2024-01-21")], schema)
+    opener(later, 1)
+    opener(later, 1)  # the same batch again, as after a failure before the commit
+    got = sorted((r["case_id"], str(r["onset"])) for r in stream_cases.read_stream_cases(
+        spark, f"{scratch}/stream_cases").collect())
+    # the earlier onset now opens its person's case and covers the 2024-02-10 report; the other group is kept
+    assert got == [(20, "2024-03-01"), (30, "2024-01-21")]
