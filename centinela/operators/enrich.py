@@ -46,12 +46,22 @@ def geocode(notifs: DataFrame, addresses: DataFrame) -> DataFrame:
         ref = ref.select(*keys, F.struct("lat", "lon", F.lit(name).alias("nivel")).alias(name))
         return df.join(ref, keys, "left")
 
-    hit = level(reports, by_address, ["a_key", "l_key", "d_key"], "address")
+    # Each distinct (address, locality, department) key is resolved once against
+    # the register levels; the reports then meet the resolved keys in one join,
+    # so the report side is shuffled once for the lookup instead of once per level.
+    # The distinct keys come from a second narrow scan whose map-side partial
+    # aggregate leaves about one row per register address to shuffle.
+    triple = ["a_key", "l_key", "d_key"]
+    keys = reports.select(*triple).distinct()
+    hit = level(keys, by_address, triple, "address")
     hit = level(hit, by_locality, ["l_key", "d_key"], "locality")
     hit = level(hit, by_department, ["d_key"], "department")
     best = F.coalesce("address", "locality", "department")
-    return hit.select("notification_id", best["lat"].alias("lat"), best["lon"].alias("lon"),
-                      best["nivel"].alias("nivel"))
+    resolved = hit.select(*[F.col(k).alias(f"_{k}") for k in triple], best.alias("_best"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in triple]
+    located = reports.join(resolved, cond, "left")
+    return located.select("notification_id", F.col("_best.lat").alias("lat"), F.col("_best.lon").alias("lon"),
+                          F.col("_best.nivel").alias("nivel"))
 
 
 def _usual(values: DataFrame, keys: list[str], name: str) -> DataFrame:
