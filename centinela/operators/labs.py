@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from centinela.functions.dates import epi_week, epi_year
 from centinela.functions.ids import clean_id
-from centinela.operators.ranking import rank_in_buckets
 from centinela.schemas import CONFIRMED, FOLLOW_UP, OPEN_STATES, RULED_OUT
 
 FINISHED = "finalizado"
@@ -141,19 +140,32 @@ def open_keys(cases: DataFrame, match: str = BY_PERSON_AND_DISEASE) -> DataFrame
         .select(*keys).distinct()
 
 
-def ranked_lab_rows(lab: DataFrame, match: str = BY_PERSON_AND_DISEASE, only_keys: DataFrame | None = None) -> DataFrame:
-    """Matched-row order numbered 1.. within each lab key (lab_seq).
+def lab_seq_groups(lab: DataFrame, match: str = BY_PERSON_AND_DISEASE, only_keys: DataFrame | None = None) -> DataFrame:
+    """Matched rows numbered 1.. within each lab key (lab_seq), one row per group of tied rows.
 
-    Ranks are taken per (key, sample date) and offset by the counts of
-    earlier dates, so a key with very many rows is spread over tasks.
-    With `only_keys`, lab rows of other keys are dropped first.
+    Rows that agree on the whole matched-row order (sample date, then the
+    order columns) are interchangeable, so each such tie group is counted
+    (`n`, a partial aggregate, however many copies it holds) and takes the
+    lab_seq range first_seq .. first_seq + n - 1 after the groups before it.
+    The groups of one key are bounded by its sample dates times the few
+    status, test and result spellings, not by its number of rows. With
+    `only_keys`, lab rows of other keys are dropped first.
     """
     keys = lab_key_columns(match)
     prepared = prepare_lab(lab).where(F.col("cedula_id").isNotNull())
     if only_keys is not None:
         prepared = prepared.join(only_keys, keys, "left_semi")
-    order = [F.col(c).asc_nulls_first() for c in order_columns(match)]
-    return rank_in_buckets(prepared, keys, F.col("fecha_muestra"), order, name="lab_seq")
+    tie = ["fecha_muestra", *order_columns(match)]
+    groups = prepared.groupBy(*keys, *tie, "deciding", "resultado_key").agg(F.count(F.lit(1)).alias("n"))
+    before = (Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in tie])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return groups.withColumn("first_seq", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1).cast("int"))
+
+
+def expand_lab_seq(groups: DataFrame) -> DataFrame:
+    """One row per matched lab row of the given tie groups, with its lab_seq."""
+    seq = F.sequence(F.col("first_seq"), (F.col("first_seq") + F.col("n") - 1).cast("int"))
+    return groups.withColumn("lab_seq", F.explode(seq))
 
 
 def worklist(cases: DataFrame, lab: DataFrame, match: str = BY_PERSON_AND_DISEASE) -> DataFrame:

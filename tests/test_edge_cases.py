@@ -438,3 +438,31 @@ def test_provider_quality_late_boundary(spark):
                                      "timestamp timestamp_ntz, cedula string, longitud double, latitud double")
     got = {r["prestador"]: tuple(r)[1:] for r in quality.provider_quality(df).collect()}
     assert got == {"H": (3, 1, 1, 2, 1, 1), None: (1, 0, 0, 0, 0, 0)}
+
+
+def test_result_alerts_number_tied_rows_like_a_plain_sort(spark):
+    day = dt.date(2024, 3, 5)
+    lab_rows = ([("12345672", "Dengue", None, "finalizado", "PCR", "positivo")] * 5            # tied copies, no date
+                + [("12345672", "dengue ", day, "finalizado", "PCR", "Indeterminado ")] * 3
+                + [("12345672", "Dengue", day, "en proceso", "PCR", None),
+                   ("12345672", "Dengue", day, "finalizado", "PCR", "negativo"),
+                   ("12345672", "Dengue", day, "Finalizado", "serología", "positivo"),
+                   ("12345672", "Dengue", dt.date(2024, 3, 1), "finalizado", "PCR", "positivo"),
+                   ("12345672", "Leptospirosis", day, "finalizado", "PCR", "positivo")])
+    lab = spark.createDataFrame(lab_rows, "cedula string, evento string, fecha_muestra date, estado string, "
+                                          "test string, resultado string")
+    cases_df = spark.createDataFrame([(1, "1.234.567-2", "Dengue", "seguimiento"), (2, "12345672", "Dengue", "notificado")],
+                                     "case_id bigint, cedula string, evento string, estado string")
+    got = sorted((r["case_id"], r["lab_seq"], r["resultado"], r["fecha_muestra"])
+                 for r in alerts.lab_result_alerts(cases_df, lab, "2024-09-30 00:00:00").collect())
+
+    def nulls_first(v):
+        return (v is not None, v if v is not None else "")
+
+    matched = sorted((r for r in lab_rows if r[1].strip().lower() == "dengue"),
+                     key=lambda r: (nulls_first(r[2]), r[3], r[4], nulls_first(r[5])))
+    expected = sorted((case_id, seq, r[5].strip().lower(), r[2]) for case_id in (1, 2)
+                      for seq, r in enumerate(matched, start=1)
+                      if r[3].strip().lower() == "finalizado" and r[5] is not None
+                      and r[5].strip().lower() in ("positivo", "indeterminado"))
+    assert got == expected and len(got) == 2 * 10
