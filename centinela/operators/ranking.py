@@ -1,7 +1,7 @@
 """Ranking and running sums that stay spread over many tasks.
 
-A window partitioned only by a coarse group (a topic, a class label, a
-shared placeholder ID) puts the whole group into one task. These helpers
+A window partitioned only by a coarse group (a topic, a class label, the
+whole table) puts the whole group into one task. These helpers
 split the group by a bucket column that is monotone with the sort order:
 each bucket is ranked on its own, and the per-bucket row counts (one row
 per bucket, a small table) give every bucket its offset.
