@@ -173,17 +173,23 @@ def worklist(cases: DataFrame, lab: DataFrame, match: str = BY_PERSON_AND_DISEAS
 
     Only lab rows of keys with an open case are gathered. The nested array
     of a key is as long as that key's lab history, and every open case of
-    the key carries it; reconciliation itself never needs it.
+    the key carries it; reconciliation itself never needs it. Rows are
+    gathered as tie groups (values and a count, from a partial aggregate)
+    and repeated into the array only at the end, so repeated copies are
+    never shuffled or buffered one by one.
     """
     keys = lab_key_columns(match)
     prepared = prepare_lab(lab).where(F.col("cedula_id").isNotNull()).join(open_keys(cases, match), keys, "left_semi")
+    tie = ["fecha_muestra", *order_columns(match)]
+    groups = prepared.groupBy(*keys, *tie).agg(F.count(F.lit(1)).cast("int").alias("_n"))
     row = F.struct("fecha_muestra", "estado", "test", "resultado")
-    nested = prepared.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(_sort_key(match).alias("k"), row.alias("v")))).alias("_labs"))
+    nested = groups.groupBy(*keys).agg(F.array_sort(F.collect_list(
+        F.struct(_sort_key(match).alias("k"), row.alias("v"), F.col("_n").alias("n")))).alias("_labs"))
     open_cases = prepare_cases(cases).where(F.col("estado").isin(*OPEN_STATES))
     empty = F.expr("CAST(array() AS array<struct<fecha_muestra:date,estado:string,test:string,resultado:string>>)")
     joined = open_cases.join(nested, keys, "left")
-    return joined.select("*", F.coalesce(F.transform("_labs", lambda e: e["v"]), empty).alias("labs")).drop("_labs")
+    labs = F.flatten(F.transform("_labs", lambda g: F.array_repeat(g["v"], g["n"])))
+    return joined.select("*", F.coalesce(labs, empty).alias("labs")).drop("_labs")
 
 
 def flatten_case_labs(case_store: DataFrame) -> DataFrame:
