@@ -122,3 +122,22 @@ def test_arrival_order_fold_matches_python(spark, reports):
                                      "evento string, timestamp timestamp_ntz")
     got = sorted(((r["onset"] - d0).days, r["case_id"]) for r in cases.open_cases(df, arrival="timestamp").collect())
     assert got == python_arrival_fold([(i + 1, d, a) for i, (d, a) in enumerate(reports)])
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.sampled_from(["finalizado", "en proceso"]),
+                          st.sampled_from(["PCR", "serología"]),
+                          st.sampled_from([None, "positivo", "negativo", "indeterminado"])),
+                min_size=1, max_size=30))
+def test_tie_group_numbering_matches_a_plain_sort(spark, rows):
+    from centinela.operators import labs
+
+    d0 = dt.date(2024, 1, 1)
+    data = [("12345672", "Dengue", None if d is None else d0 + dt.timedelta(days=d), e, t, r) for d, e, t, r in rows]
+    lab = spark.createDataFrame(data, "cedula string, evento string, fecha_muestra date, estado string, "
+                                      "test string, resultado string")
+    got = sorted((r["lab_seq"], r["fecha_muestra"], r["estado"], r["test"], r["resultado"])
+                 for r in labs.expand_lab_seq(labs.lab_seq_groups(lab)).collect())
+
+    ordered = sorted(data, key=lambda r: ((r[2] is not None, r[2] or d0), r[3], r[4], (r[5] is not None, r[5] or "")))
+    assert got == [(i + 1, r[2], r[3], r[4], r[5]) for i, r in enumerate(ordered)]
