@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from centinela.llm.texts import slices
 
@@ -192,7 +193,7 @@ def encode_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*part.select(others).columns, lists], names=[*others, "ids"])
 
     chosen = documents.select(*others)
-    return chosen.mapInArrow(work, chosen.schema.add("ids", "array<int>"))
+    return chosen.mapInArrow(work, StructType([*chosen.schema, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def round_trip(documents: DataFrame, ranks: bytes) -> DataFrame:
