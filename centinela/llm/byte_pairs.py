@@ -30,8 +30,10 @@ from centinela.llm.texts import slices
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words are encoded in groups of about so many bytes, and remembered up to so many; both only bound memory.
-GROUP_BYTES = 1 << 19
-REMEMBERED = 800_000
+GROUP_BYTES = 1 << 18
+REMEMBERED = 500_000
+# Texts are taken in slices of so many bytes, so that a query has many words to work on.
+SLICE = 1 << 21
 # Steps of one recursive query; words with pairs left go into the next one.
 STEPS = 40
 
@@ -96,7 +98,7 @@ class Codec:
         for token, number in self.vocabulary.items():
             if len(token) == 1:
                 self.bytes[token[0]] = number
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self._fill("merges", first=first, second=second, rank=rank, every=~np.isin(rank, early))
         tokens = sorted(self.vocabulary.items(), key=lambda x: x[1])
         self._fill("vocabulary", token=np.array([r for _, r in tokens], dtype=np.int32),
@@ -187,7 +189,7 @@ def encode_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
     others = [c for c in documents.columns if c != "ids"]
 
     def work(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=SLICE):
             ids, counts = codec(ranks).encode(part.column("text").to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([*part.select(others).columns, lists], names=[*others, "ids"])
@@ -201,7 +203,7 @@ def round_trip(documents: DataFrame, ranks: bytes) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def work(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=SLICE):
             ids, counts = codec(ranks).encode(part.column("text").to_pylist())
             texts = np.split(ids.astype("<u4"), np.cumsum(counts)[:-1])
             decoded = codec(ranks).decode(ids, counts)

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from centinela.llm import (byte_pairs, decontamination, near_duplicates, pseudonyms, quality, quality_rules, toxicity,
-                           url_filter)
+from centinela.llm import (byte_pairs, chat, decontamination, language_model, near_duplicates, pseudonyms, quality,
+                           quality_rules, toxicity, url_filter)
 from centinela.sources.tables import load
 
 
@@ -85,3 +85,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a part of a benchmark item, also with other numbers or names, per item."""
     return decontamination.find_leaks(load(spark, root, "documents"), load(spark, root, "benchmark")).select(
         "doc_id", "item_id", "n_windows")
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a language model; a fifth of the documents is held out of training."""
+    held_out = F.coalesce(_fold("doc_id", 5) == 1, F.lit(False))
+    scores = language_model.score_texts(load(spark, root, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def chat_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered as one training sequence."""
+    return chat.format_conversations(load(spark, root, "conversations"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are taken in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15  # any odd number
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -25,13 +25,13 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 LOWER[[9, 10, 11, 12, 13]] = 32
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of each piece hold about SLICE_BYTES; rows stay whole and in order."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that the texts of each piece hold about `size` bytes; rows stay whole and in order."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
@@ -46,7 +46,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n - 1) modulo 2**64."""
-    return _powers(base, 1 << max(22, int(n - 1).bit_length()))[:n]
+    return _powers(base, 1 << max(20, int(n - 1).bit_length()))[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
