@@ -98,5 +98,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`documents` without those that hold a part of a benchmark item."""
-    leaks = find_leaks(documents, benchmark).select("key").distinct()
-    return documents.withColumn("key", F.xxhash64("doc_id", "text")).join(leaks, "key", "left_anti").select(*documents.columns)
+    leaks = find_leaks(documents, benchmark).select(F.col("key").alias("_leak")).distinct()
+    return documents.withColumn("_leak", F.xxhash64("doc_id", "text")).join(leaks, "_leak", "left_anti").select(
+        *documents.columns)

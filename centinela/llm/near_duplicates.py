@@ -212,7 +212,8 @@ def label_documents(documents: DataFrame) -> DataFrame:
 
 def keep_one_per_class(documents: DataFrame) -> DataFrame:
     """`documents` with one row of each class, that of the smallest doc_id; same columns."""
-    chosen = _written(near_duplicate_classes(documents).where("copy = class_copy").select("copy", "class_id"), "chosen")
-    named = _with_copy(documents)
-    kept = named.join(chosen, (named["copy"] == chosen["copy"]) & named["doc_id"].eqNullSafe(chosen["class_id"]), "left_semi")
-    return kept.dropDuplicates(["copy"]).select(*documents.columns)
+    chosen = _written(near_duplicate_classes(documents).where("copy = class_copy").select(
+        F.col("copy").alias("_digest"), F.col("class_id").alias("_id")), "chosen")
+    named = documents.withColumn("_digest", F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
+    same = (named["_digest"] == chosen["_digest"]) & named["doc_id"].eqNullSafe(chosen["_id"])
+    return named.join(chosen, same, "left_semi").dropDuplicates(["_digest"]).select(*documents.columns)
