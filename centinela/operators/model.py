@@ -128,24 +128,27 @@ def model_summary(spark, model, features: list[str]) -> DataFrame:
 def latest_run(model_terms: DataFrame, model: str = "covariates") -> DataFrame:
     """(term, coefficient) of the newest run of `model`; copies of a row collapse."""
     rows = model_terms.where(F.col("model") == model).dropDuplicates(["run_id", "term"])
-    newest = rows.agg(F.max("trained_at").alias("trained_at"))
-    return rows.join(newest, "trained_at", "left_semi").select("term", "coefficient")
+    newest = rows.agg(F.max(F.struct("trained_at", "run_id")).alias("newest")).select("newest.*")
+    return rows.join(newest, ["trained_at", "run_id"], "left_semi").select("term", "coefficient")
 
 
 def coefficients_map(coefficients: DataFrame, limit: int = 10_000) -> dict[str, float]:
-    """Collect a coefficient table (one row per model term; bounded) to the driver."""
+    """Collect a coefficient table (one row per model term; bounded) to the driver, by feature column name."""
     rows = coefficients.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError("coefficient table is not a model: too many terms")
-    return {r["term"]: float(r["coefficient"]) for r in rows}
+    return {TREND_TERM_ALIASES.get(r["term"], r["term"]): float(r["coefficient"]) for r in rows}
 
 
 def logit(coefs: dict[str, float], features: list[str], missing_rule: str = "zero_feature") -> Column:
     """intercept + sum(b * x) bound by name; 'zero_feature' fills NULL/NaN features with 0,
-    'zero_logit' makes the whole logit 0 when any feature is missing."""
-    total = F.lit(coefs.get(INTERCEPT, 0.0))
+    'zero_logit' makes the whole logit 0 when any feature is missing. A model that lacks a term is an error."""
+    lacking = [term for term in [INTERCEPT, *features] if term not in coefs]
+    if lacking:
+        raise ValueError(f"the model has no coefficient for {', '.join(lacking)}")
+    total = F.lit(coefs[INTERCEPT])
     for f in features:
-        total = total + F.lit(coefs.get(TREND_TERM_ALIASES.get(f, f), coefs.get(f, 0.0))) * zero_filled(f)
+        total = total + F.lit(coefs[f]) * zero_filled(f)
     if missing_rule == "zero_logit":
         any_missing = None
         for f in features:

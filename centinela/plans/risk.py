@@ -75,6 +75,22 @@ def favourability(spark: SparkSession, root: str) -> DataFrame:
     return _favourability(spark, root).select("FID", "p", "favourability")
 
 
+def trend_surface_favourability(spark: SparkSession, root: str) -> DataFrame:
+    """Favourability of every cell by the stored trend-surface model, which needs only coordinates.
+
+    A cell without coordinates keeps its row with NULL scores and still counts
+    in the prevalence.
+    """
+    grid = _grid(spark, root)
+    coefs = mdl.coefficients_map(mdl.latest_run(load(spark, root, "model_terms"), "trend_surface"))
+    terms = mdl.trend_surface_terms(grid, altitude=False)
+    scored = terms.withColumn("logit", F.when(
+        F.col("xcoord").isNotNull() & F.col("ycoord").isNotNull(), mdl.logit(coefs, mdl.TREND_TERMS)))
+    balance = mdl.class_balance(grid, LABEL).first()
+    scored = scored.withColumn("p", 1 / (1 + F.exp(-F.col("logit"))))
+    return mdl.favourability(scored, balance["n1"], balance["n0"]).select("FID", "logit", "p", "favourability")
+
+
 def risk_classes(spark: SparkSession, root: str) -> DataFrame:
     return mdl.risk_classes(_favourability(spark, root)).select("FID", "v", "clase_riesgo")
 

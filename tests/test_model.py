@@ -89,3 +89,27 @@ def test_split_is_partition_independent(spark, data_dir):
     a = {r["FID"]: r["is_test"] for r in model.train_test_split(grid).collect()}
     b = {r["FID"]: r["is_test"] for r in model.train_test_split(grid.repartition(7)).collect()}
     assert a == b and 0.1 < sum(a.values()) / len(a) < 0.3
+
+
+def test_stored_trend_surface_binds_terms_by_name(spark, tmp_path):
+    from centinela.plans.risk import trend_surface_favourability
+
+    terms = {"intercept": 1.0, "xcoord": 0.5, "ycoord": -1.0, "xcoord^2": 0.25, "xcoord*ycoord": 2.0, "ycoord^2": -0.5}
+    cells = [(1, 2.0, 3.0, 1), (2, None, 1.0, 0), (3, 0.0, 0.0, None)]
+    spark.createDataFrame([(i, x, y, 0.0, s) for i, x, y, s in cells],
+                          "FID int, xcoord double, ycoord double, Alt_mean double, dengue_SA int").write.parquet(f"{tmp_path}/grid_cells.parquet")
+    rows = spark.createDataFrame([("r1", "trend_surface", t, c) for t, c in terms.items()],
+                                 "run_id string, model string, term string, coefficient double")
+    rows.selectExpr("*", "timestamp'2024-01-01' AS trained_at").write.parquet(f"{tmp_path}/model_terms.parquet")
+    out = {r.FID: r for r in trend_surface_favourability(spark, str(tmp_path)).collect()}
+    logit = 1 + 0.5 * 2 - 3 + 0.25 * 4 + 2 * 6 - 0.5 * 9
+    p = 1 / (1 + np.exp(-logit))
+    assert out[1].logit == pytest.approx(logit) and out[1].favourability == pytest.approx(2 * p / (2 * p + 1 - p))
+    assert out[2].logit is None and out[2].p is None and out[2].favourability is None and out[3].logit == 1.0
+
+
+def test_a_model_without_a_term_is_an_error(spark):
+    from centinela.operators import model
+
+    with pytest.raises(ValueError, match="ycoord"):
+        model.logit({"intercept": 0.0, "xcoord": 1.0}, ["xcoord", "ycoord"])
