@@ -10,10 +10,14 @@ values stay different.
 
 Replaced: e-mail addresses (all but the top-level domain), IPv4 addresses with
 four valid octets, payment card numbers that pass the Luhn check (first digit
-kept, check digit recomputed), phone numbers of ten digits after an optional
-country code, real calendar dates from 1900 to 2099 (`yyyy-MM-dd`,
-`dd/MM/yyyy`), access key IDs, and values given as password, token, secret or
-api_key. What fails validation stays as it is. A NULL text stays NULL.
+kept, check digit recomputed), phone numbers of ten digits, international ones of
+any grouping (country code kept), real calendar dates from 1900 to 2099
+(`yyyy-MM-dd`, `dd/MM/yyyy`), access key IDs, and values given as password, token,
+secret or api_key. What fails validation stays as it is. A NULL text stays NULL.
+
+Other digits may stand next to a card number, such as its expiry date. So the
+cards of a text are looked for first, at every place where one can start, and
+those that pass the check become part of the pattern that cuts the text.
 """
 
 from __future__ import annotations
@@ -30,9 +34,18 @@ SECRET_NAME = r"\b(?i:password|token|secret|api_key) ?[=:] ?\"?"
 SECRET = SECRET_NAME + r"[\w+/-]{8,}"
 DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])"
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# Card numbers as they are printed, unbroken, or as all digits of a run in any grouping.
+CARD_START, CARD_END = r"(?<![\w+])(?<![A-Za-z_]-)", r"(?!\w|-\d*[A-Za-z_])"
+CARDS = (r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}",
+         r"(?<!\d[ -])(?!00)\d(?:[ -]?\d){12,18}+(?![ -]?\d)")
+# Country codes, and the lengths of the numbers after them where a country has only one.
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+ABROAD = r"(?:\+|00(?=\d{1,3}[ .-]))"
+TRUNK, DIGIT = r"(?:[ .-]?\(0\))?", r"(?:\)?[ .-]?\(?\d)"
+INTERNATIONAL = (rf"(?<![\w+]){ABROAD}(?:(?:1|7|52|57|91){TRUNK}{DIGIT}{{10}}|(?:3[134]|41|48|51|56|351){TRUNK}{DIGIT}{{9}}"
+                 rf"|{COUNTRY}{TRUNK}{DIGIT}{{6,12}})(?!\w)")
 PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
-FOUND = "|".join((ACCESS_KEY, SECRET, EMAIL, DATE, IPV4, CARD, PHONE))
+FOUND = "|".join((ACCESS_KEY, SECRET, EMAIL, DATE, IPV4, INTERNATIONAL, PHONE))
 # Days from 1900-01-01 to 2099-12-31 are DAY_CELLS[0] * DAY_CELLS[1].
 FIRST_DAY, DAY_CELLS = "1900-01-01", (17, 4297)
 
@@ -113,6 +126,7 @@ def pseudonym(value: Column, key: str) -> Column:
     address = F.array_join(F.transform(feistel(octets, F.array_repeat(F.lit(256), 4), key), lambda o: o.cast("string")), ".")
     top_level = F.length(F.substring_index(value, ".", -1))
     ten_digits = F.length(F.regexp_extract(value, r"(?:\d\D*){9}\d$", 0))
+    abroad = F.length(F.regexp_extract(value, f"^{ABROAD}{COUNTRY}{TRUNK}", 0))
     iso, slashed = r"\d{4}-\d{2}-\d{2}", r"\d{2}/\d{2}/\d{4}"
     name = F.length(F.regexp_extract(value, "^" + SECRET_NAME, 0))
     return (F.when(name > 0, _permute_characters(value, name, F.length(value), key))
@@ -122,11 +136,20 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(is_a(r"\d{1,3}(?:\.\d{1,3}){3}"),
                   F.when(F.forall(octets, lambda o: o < 256), address).otherwise(value))
             .when(is_a(r"\d(?:[ -]?\d){12,18}") & (_luhn_sum(digits) % 10 == 0), _card(value, key))
+            .when(is_a(INTERNATIONAL), _permute_characters(value, abroad, F.length(value), key))
             .when(is_a(PHONE), _permute_characters(value, F.length(value) - ten_digits, F.length(value), key))
             .when(is_a(r"AKIA[0-9A-Z]{16}"), _permute_characters(value, F.lit(4), F.length(value), key))
             .otherwise(value))
 
 
+def _patterns(text: Column) -> Column:
+    """FOUND, after the card numbers of `text` that pass the Luhn check."""
+    runs = F.concat(*(F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({card}){CARD_END})"), F.lit(1)) for card in CARDS))
+    valid = F.filter(F.array_distinct(runs), lambda run: _luhn_sum(F.regexp_replace(run, r"\D", "")) % 10 == 0)
+    return _let(valid, lambda cards: F.when(F.size(cards) > 0, F.concat(
+        F.lit(f"{CARD_START}(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}|{FOUND}"))).otherwise(FOUND))
+
+
 def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
     """`documents` with personal data in `text` replaced; same columns, same rows, nothing else in the text changes.
 
@@ -134,8 +157,12 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
     values found and joined again around their pseudonyms.
     """
     column = F.col(text)
-    values = F.regexp_extract_all(column, F.lit(FOUND), F.lit(0))
-    changed = F.concat(F.array(F.lit("")), F.transform(values, lambda v: pseudonym(v, key)))
-    joined = F.array_join(F.zip_with(changed, F.split(column, FOUND, -1), lambda v, rest: F.concat(v, rest)), "")
-    return documents.withColumn(text, F.when(column.rlike("[0-9@]|(?i:password|token|secret|api_key)"), joined)
+
+    def replaced(found: Column) -> Column:
+        values = F.regexp_extract_all(column, found, F.lit(0))
+        changed = F.concat(F.array(F.lit("")), F.transform(values, lambda v: pseudonym(v, key)))
+        return F.array_join(F.zip_with(changed, F.split(column, found, -1), lambda v, rest: F.concat(v, rest)), "")
+
+    return documents.withColumn(text, F.when(column.rlike("[0-9@]|(?i:password|token|secret|api_key)"),
+                                             _let(_patterns(column), replaced))
                                 .otherwise(column))

@@ -107,6 +107,23 @@ def test_pseudonyms_keep_format_links_and_everything_else(spark):
     assert out[8].startswith("password=") and out[8] != texts[8]
 
 
+def test_cards_beside_other_digits_and_international_phones_are_replaced(spark):
+    # All of these values are made up for the test.
+    card, phones = "4111 1111 1111 1111", ["+33 1 23 45 67 89", "+34 612 345 678", "+44 20 7946 0958", "+44 (0)20 7946 0958",
+                                           "0033 1 23 45 67 89", "+4930123456", "+351 912 345 678"]
+    texts = [card, f"{card} 12/27", f"{card} 123", f"12 {card}", f"{card}-123", "4111111111111111 123", "4111 1111 1111 1112 12",
+             "3782 822463 10005 1234", "543 555 9258 543 555 9259", *(f"{p} 20 x" for p in phones)]
+    out = {r.doc_id: r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "key").collect()}
+    new = out[0]
+    assert new != card and [out[i] for i in range(1, 5)] == [f"{new} 12/27", f"{new} 123", f"12 {new}", f"{new}-123"]
+    assert out[5] != texts[5] and out[5].endswith(" 123") and out[6] == texts[6]
+    assert out[7][:17] != texts[7][:17] and out[7].endswith(" 1234")
+    assert out[8][:12] != texts[8][:12] and out[8][13:] != texts[8][13:]
+    for i, phone in enumerate(phones, 9):
+        assert out[i][:3] == phone[:3] and out[i] != texts[i] and re.sub(r"\d", "0", out[i]) == re.sub(r"\d", "0", texts[i])
+        assert phone not in out[i]
+
+
 def test_feistel_is_a_permutation(spark):
     from pyspark.sql import functions as F
 
