@@ -10,8 +10,10 @@ parameters, rather than in two texts that merely look alike.
 Windows are hash-joined on their longest pair of neighbouring ordinary words:
 only where a document has such a pair is its window formed and compared. An
 item shorter than a window is searched whole. Windows with fewer than
-MIN_LITERALS ordinary words, or no two next to each other, say too little and
-are not searched. NULL and empty texts match nothing.
+MIN_LITERALS ordinary words, or no two next to each other, say too little as
+templates; they match where all their words are the same but for case. An item
+of a single word matches only texts that consist of it. NULL and empty texts
+match nothing.
 """
 
 from __future__ import annotations
@@ -44,17 +46,24 @@ def _template(words: Column) -> Column:
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every searchable window of the benchmark, with the hash of its longest ordinary pair and the pair's place in it."""
     items = benchmark.select("item_id", _words("text").alias("t")).withColumn("length", F.least(F.size("t"), F.lit(window)))
-    windows = items.where(F.col("length") >= MIN_LITERALS).select(
+    windows = items.where("length > 0").select(
         "item_id", "length", F.explode(F.expr(
             "transform(sequence(0, size(t) - length), i -> slice(t, i + 1, length))")).alias("item_words"))
-    typed = windows.withColumn("template", _template(F.col("item_words")))
+    forms = windows.withColumn("_typed", _template(F.col("item_words"))).withColumn("_exact", F.transform("item_words", F.lower))
     ordinary = lambda w: F.coalesce(~w.isin("#", "%", "@"), F.lit(False))
-    after = lambda i: F.get("template", i + 1)
-    pairs = F.filter(F.transform("template", lambda w, i: F.when(ordinary(w) & ordinary(after(i)), F.struct(
-        (F.length(w) + F.length(after(i))).alias("n"), i.alias("place"), F.xxhash64(w, after(i)).alias("pair")))),
-        lambda p: p.isNotNull())
-    return (typed.where(F.size(F.filter("template", ordinary)) >= MIN_LITERALS).withColumn("_best", F.array_max(pairs))
-            .where("_best IS NOT NULL").select("*", "_best.pair", "_best.place").drop("_best"))
+
+    def longest_pair(form: str) -> Column:
+        after = lambda i: F.get(form, i + 1)
+        return F.array_max(F.filter(F.transform(form, lambda w, i: F.when(ordinary(w) & ordinary(after(i)), F.struct(
+            (F.length(w) + F.length(after(i))).alias("n"), i.alias("place"), F.xxhash64(w, after(i)).alias("pair")))),
+            lambda p: p.isNotNull()))
+
+    alone = F.struct(F.lit(0).alias("n"), F.lit(0).alias("place"), F.xxhash64(F.get("_exact", F.lit(0))).alias("pair"))
+    best = forms.withColumn("_best", F.when(F.size(F.filter("_typed", ordinary)) >= MIN_LITERALS, longest_pair("_typed")))
+    return best.select("item_id", "length", "item_words", F.col("_best").isNull().alias("exact"),
+                       F.when(F.col("_best").isNull(), F.col("_exact")).otherwise(F.col("_typed")).alias("template"),
+                       F.coalesce("_best", longest_pair("_exact"), alone).alias("_best")).select(
+        "*", "_best.pair", "_best.place").drop("_best")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -72,7 +81,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", _words("text").alias("t"))
     pairs = keyed.select("key", F.posexplode(F.expr(
         """CASE WHEN size(t) > 1 THEN transform(sequence(0, size(t) - 2), i -> xxhash64(lower(t[i]), lower(t[i + 1])))
-           ELSE array() END""")).alias("pos", "pair"))
+           ELSE transform(t, w -> xxhash64(lower(w))) END""")).alias("pos", "pair"))
     found = None
     for part in range(parts):
         some = wanted.select("pair").distinct().where(F.pmod("pair", F.lit(parts)) == part)
@@ -85,9 +94,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     start = F.col("pos") - F.col("place")
     inside = found.join(wanted, "pair").where(start >= 0).join(keyed, "key").where(
         start + F.col("length") <= F.size("t")).select(
-        "key", "doc_id", "item_id", "template", "item_words", start.alias("start"),
+        "key", "doc_id", "item_id", "exact", "template", "item_words", start.alias("start"),
         F.slice("t", F.greatest(start + 1, F.lit(1)), F.col("length")).alias("words"))
-    equal = inside.where(_template(F.col("words")) == F.col("template"))
+    form = F.when(F.col("exact"), F.transform("words", F.lower)).otherwise(_template(F.col("words")))
+    equal = inside.where(form == F.col("template"))
     slots = F.filter(F.arrays_zip("template", "item_words", "words"), lambda s: s["template"].isin("#", "%", "@"))
     different = lambda *names: F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(*(s[n] for n in names)))))
     consistent = ((different("item_words") == different("item_words", "words"))

@@ -170,6 +170,16 @@ def test_leaks_with_exchanged_numbers_and_names(spark):
     assert sorted(r.doc_id for r in kept) == [2, 3, 4, 5] and kept[0].key == "k"
 
 
+def test_leaks_of_items_with_few_ordinary_words(spark):
+    items = ["What is the capital of France?", "What is 12 times 7 plus 3?", "Who wrote Hamlet?", "yes",
+             "Ada Bea Cleo Dora Emma Fay Gina Hope Ines Jane Kate"]
+    texts = [f"Quiz: {items[0]} Paris.", f"so {items[1].lower()} 87", f"{items[2]} yes", "Yes!", f"names {items[4]}",
+             "What is the capital of Spain?", "What is 12 times 7 plus 4?", "Who wrote Faust?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.n_windows) for r in found} == {(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 4, 2)}
+
+
 def test_url_rules_and_reputation(spark):
     rules = (url_filter.UrlRule("com", "/", "allow"), url_filter.UrlRule("bad.org", "/", "block"),
              url_filter.UrlRule("a.com", "/x/", "block"))
