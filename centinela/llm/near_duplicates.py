@@ -8,8 +8,10 @@ share passages. Texts that share any of SKETCHES sketches are aligned within a
 band around the diagonal, as wide as the similarity sought allows, and linked if
 aligned / (all - aligned) shingles reach it. Linked texts form a class.
 
-At a similarity of 0.8 two texts share none of the sketches with a probability
-of about 1e-5. Exact copies are one text throughout. Within the texts that
+At a similarity of 0.8 two long texts share none of the sketches with a
+probability of about 1e-5. In a text of few shingles one edit changes most
+choices of PICKED, so texts of up to FEW shingles have FEW_SKETCHES more, of two
+shingles each; with them the probability stays below 5e-5 at any length. Exact copies are one text throughout. Within the texts that
 share a sketch, all are first compared with one of them; only texts that still
 belong to different classes are then compared in pairs, so a large group of
 copies costs one comparison per member, and no link between texts is lost. A
@@ -31,6 +33,7 @@ from centinela.session import fresh_path
 SHINGLE = 5
 SKETCHES = 30
 PICKED = 5
+FEW, FEW_SKETCHES, FEW_PICKED = 20, 14, 2
 SIMILARITY = 0.8
 # Hash functions are applied to so many values at once.
 BLOCK = 1 << 20
@@ -57,13 +60,12 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return mix(out + nth * np.uint64(0x9E3779B97F4A7C15)), counts
 
 
-def sketch(text: np.ndarray) -> np.ndarray:
-    """SKETCHES order-preserving sketches of one text's labelled shingles."""
-    seeds = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))
-    picked = min(PICKED, len(text))
-    out = np.zeros(SKETCHES, dtype=np.uint64)
+def _sketch(text: np.ndarray, seeds: np.ndarray, picked: int) -> np.ndarray:
+    """One sketch per seed: the `picked` smallest shingles, in text order."""
+    picked = min(picked, len(text))
+    out = np.zeros(len(seeds), dtype=np.uint64)
     step = max(1, BLOCK // max(len(text), 1))
-    for begin in range(0, SKETCHES, step):
+    for begin in range(0, len(seeds), step):
         seed = seeds[begin:begin + step]
         ranks = (text[None, :] ^ seed[:, None]) * np.uint64(0xD6E8FEB86659FD93)
         ranks ^= ranks >> np.uint64(32)
@@ -77,6 +79,13 @@ def sketch(text: np.ndarray) -> np.ndarray:
     return out
 
 
+def sketch(text: np.ndarray) -> np.ndarray:
+    """Order-preserving sketches of one text's labelled shingles: SKETCHES, and FEW_SKETCHES more for a short text."""
+    seeds = mix(np.arange(1, SKETCHES + FEW_SKETCHES + 1, dtype=np.uint64))
+    out = _sketch(text, seeds[:SKETCHES], PICKED)
+    return out if len(text) > FEW else np.concatenate([out, _sketch(text, seeds[SKETCHES:], FEW_PICKED)])
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Aligned / (all - aligned) shingles of two texts, or 0 where `least` cannot be reached.
 
@@ -115,8 +124,9 @@ def _sketches(batches):
     for part in slices(batches):
         hashes, counts = shingles(Texts(part.column("text")))
         texts = np.split(hashes, np.cumsum(counts)[:-1])
-        values = np.concatenate([sketch(t) if len(t) else np.zeros(SKETCHES, np.uint64) for t in texts])
-        lists = pa.FixedSizeListArray.from_arrays(pa.array(values.view(np.int64)), SKETCHES).cast(pa.list_(pa.int64()))
+        values = [sketch(t) if len(t) else t for t in texts]
+        ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values).view(np.int64)))
         yield pa.RecordBatch.from_arrays([part.column("copy"), pa.array(counts, pa.int32()), lists],
                                          names=["copy", "n", "sketches"])
 

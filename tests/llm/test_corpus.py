@@ -159,6 +159,12 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert near_duplicates.label_documents(table.where("false")).collect() == []
 
 
+def test_short_texts_with_one_more_word_are_near_duplicates(spark):
+    pairs = [(" ".join(words(i, n)), " ".join([*words(i, n), "more"])) for n in (8, 9, 10, 14) for i in range(n * 100, n * 100 + 50)]
+    classes = near_duplicates.label_documents(documents(spark, [text for pair in pairs for text in pair])).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {i: i - i % 2 for i in range(2 * len(pairs))}
+
+
 def test_leaks_with_exchanged_numbers_and_names(spark):
     question = "Anna has 12 apples and gives 5 of them to Bob who then eats them all"
     texts = [f"So. {question} Yes", question.replace("12", "30").replace("5", "7").replace("Anna", "Carla").replace("Bob", "Dan"),
