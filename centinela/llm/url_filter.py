@@ -5,8 +5,11 @@ pages distrusted ones, each by the share of its pages. Trust follows links
 (personalised PageRank from the trusted seeds); distrust follows them
 backwards, since a host answers for what it links to. Hosts are linked by
 absolute hyperlinks in their pages, and every host with its parent domain in
-both directions. A page without a rule is blocked if its host's distrust
-reaches a threshold and exceeds its trust.
+both directions. What reaches a host is divided by what would reach it if all
+hosts were seeds, so that a score is a share between 0 and 1 however many
+links there are. Pages of its own that no rule judges do not count in it. A page
+without a rule is blocked if its host's distrust reaches a threshold and exceeds
+its trust.
 
 A NULL URL, or one without `://`, has an empty host and path; no rule fits it,
 nothing links to it, and it is allowed.
@@ -73,11 +76,12 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.5, steps: int = 8) -> DataFrame:
-    """Trust and distrust of every host they reach: (host, trust, distrust).
+    """Trust and distrust of every host, as shares: (host, trust, distrust).
 
-    `seeds` holds (host, trust, distrust). In each step a host passes on
-    `damping` of its score in equal parts, trust along its links and distrust
-    against them; what is left after `steps` is below damping ** steps. The
+    `seeds` holds (host, trust, distrust), the shares of its pages. In each step
+    a host passes on `damping` of its score in equal parts, trust along its links
+    and distrust against them; what is left after `steps` is below damping **
+    steps. `rank` is the score that the same steps give with 1 for every host. The
     links are written once, and every fourth step cuts the lineage with a
     written table, so a lost executor costs a few steps at most.
     """
@@ -93,18 +97,21 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.5, steps: int
     degree = both.groupBy("kind", "host").agg(F.count(F.lit(1)).alias("degree"))
     edges = written(both.join(degree, ["kind", "host"]).select(
         "kind", "host", "to", (damping / F.col("degree")).alias("share")), "host-links")
-    start = written(seeds.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) AS (kind, score)"))
-                    .where("score > 0"), "host-seeds")
-    scores = start
+    hosts = seeds.select("host").union(links.select("src")).union(links.select("dst")).distinct()
+    start = written(hosts.join(seeds, "host", "left").na.fill(0.0, ["trust", "distrust"]).select(
+        "host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) AS (kind, score)"), F.lit(1.0).alias("rank"),
+        (F.col("trust") + F.col("distrust")).alias("judged")), "host-seeds")
+    scores = start.drop("judged")
     for step in range(1, steps + 1):
         passed = scores.join(edges, ["kind", "host"]).select(
-            F.col("to").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score"))
-        scores = start.select("host", "kind", "score").union(passed).groupBy("host", "kind").agg(
-            F.sum("score").alias("score"))
+            F.col("to").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score"), (F.col("rank") * F.col("share")).alias("rank"))
+        scores = start.select("host", "kind", "score", "rank").union(passed).groupBy("host", "kind").agg(
+            F.sum("score").alias("score"), F.sum("rank").alias("rank"))
         if step % 4 == 0:
             scores = written(scores, "host-scores")
-    value = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    return scores.groupBy("host").agg(value("trust"), value("distrust"))
+    share = F.col("score") / F.nullif(F.col("rank") - 1 + F.col("judged"), F.lit(0.0))
+    value = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, share)), F.lit(0.0)).alias(kind)
+    return scores.join(start.select("host", "kind", "judged"), ["host", "kind"]).groupBy("host").agg(value("trust"), value("distrust"))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...], threshold: float = 0.5) -> DataFrame:

@@ -200,6 +200,17 @@ def test_url_rules_and_reputation(spark):
         7: ("alone.net", "/", None, "allow")}
 
 
+def test_distrust_does_not_depend_on_the_number_of_links(spark):
+    rules = (url_filter.UrlRule("bad.org", "/", "block"), url_filter.UrlRule("good.org", "/", "allow"))
+    link = lambda *hosts: "".join(f'<a href="http://{h}/">' for h in hosts)
+    pages = [(0, "http://bad.org/", ""), (1, "http://good.org/", ""), (2, "http://fair.net/", link("good.org", "x.net", "y.net", "bad.org")),
+             (3, "http://alone.net/", ""), *((i, f"http://h{i}.net/", link("bad.org")) for i in range(10, 30))]
+    rows = {r.page_id: r for r in url_filter.judge_pages(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+    assert {i for i, r in rows.items() if r.verdict == "block"} == {0, *range(10, 30)}
+    assert all(0 <= r.trust <= 1.000001 and 0 <= r.distrust <= 1.000001 for r in rows.values())
+
+
 def test_language_model_counts_and_proper_classes(spark):
     from pyspark.sql import functions as F
 
