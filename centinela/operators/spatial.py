@@ -17,6 +17,8 @@ from centinela.schemas import CONFIRMED
 
 # Grid layers up to this many cells are broadcast to the point scan.
 MAX_BROADCAST_CELLS = 2_000_000
+# So many cell IDs share one map document, which one task puts together.
+COLLECTION_CELLS = 50_000
 
 
 def _bucket_range(lo, hi, width: float):
@@ -92,9 +94,12 @@ def map_features(grid: DataFrame, risk: DataFrame) -> DataFrame:
     return joined.select("FID", "v", col.alias("color"), feature.alias("feature"))
 
 
-def feature_collection(features: DataFrame) -> DataFrame:
-    """The layer as one FeatureCollection document (a grid layer has a bounded number of cells)."""
-    return features.agg(F.concat(
-        F.lit('{"type": "FeatureCollection", "features": ['),
+def feature_collections(features: DataFrame, cells: int = COLLECTION_CELLS) -> DataFrame:
+    """The layer as complete FeatureCollection documents, one per block of `cells` cell IDs; an empty layer is one, too."""
+    opening, closing = '{"type": "FeatureCollection", "features": [', "]}"
+    blocks = features.groupBy(F.floor(F.col("FID") / cells).alias("block")).agg(F.concat(
+        F.lit(opening),
         F.concat_ws(", ", F.sort_array(F.collect_list(F.struct("FID", "feature"))).getField("feature")),
-        F.lit("]}")).alias("value"))
+        F.lit(closing)).alias("value")).select("value")
+    empty = features.agg(F.count(F.lit(1)).alias("n")).where("n = 0").select(F.lit(opening + closing).alias("value"))
+    return blocks.union(empty)

@@ -96,19 +96,13 @@ def risk_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_map_features(spark: SparkSession, root: str) -> DataFrame:
-    """One GeoJSON feature per cell; the layer is also written as a GeoJSON file.
+    """One GeoJSON feature per cell; the layer is also written as GeoJSON files.
 
-    A layer within the cell limit is written as one FeatureCollection
-    document; a larger one as newline-delimited features (one per line), so
-    no single task ever assembles an unbounded document.
+    Every file is one complete FeatureCollection with the cells of a fixed block
+    of IDs, so no task assembles a document that grows with the layer.
     """
-    grid = _grid(spark, root)
-    features = spatial.map_features(grid, mdl.risk_classes(_favourability(spark, root)))
-    path = fresh_path(spark, "risk_map")
-    if grid.count() <= spatial.MAX_BROADCAST_CELLS:
-        spatial.feature_collection(features).write.text(path)
-    else:
-        features.select("feature").write.text(path)
+    features = spatial.map_features(_grid(spark, root), mdl.risk_classes(_favourability(spark, root)))
+    spatial.feature_collections(features).write.option("maxRecordsPerFile", 1).text(fresh_path(spark, "risk_map"))
     return features
 
 

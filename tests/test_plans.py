@@ -29,3 +29,29 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(estado), EqualTo(estado,confirmado)" in text or "EqualTo(estado,confirmado)" in text
     assert "resultados_laboratorio" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_a_large_risk_map_is_written_as_complete_collections(spark, data_dir, scratch, monkeypatch):
+    import glob
+    import json
+
+    from centinela.operators import spatial
+    from centinela.plans import risk
+
+    monkeypatch.setattr(spatial, "MAX_BROADCAST_CELLS", 10)
+    monkeypatch.setattr(risk, "fresh_path", lambda spark, name: f"{scratch}/{name}")
+    rows = risk.risk_map_features(spark, data_dir).collect()
+    files = [json.load(open(path)) for path in glob.glob(f"{scratch}/risk_map/part-*")]
+    assert {f["type"] for f in files} == {"FeatureCollection"}
+    assert sorted(c["properties"]["FID"] for f in files for c in f["features"]) == sorted(r.FID for r in rows)
+
+
+def test_map_documents_hold_fixed_blocks_of_cells(spark):
+    import json
+
+    from centinela.operators import spatial
+
+    cells = spark.range(25).selectExpr("id AS FID", "concat('{\"id\": ', id, '}') AS feature")
+    ids = lambda df: sorted([c["id"] for c in json.loads(r.value)["features"]] for r in spatial.feature_collections(df, 10).collect())
+    assert ids(cells) == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
+    assert ids(cells.where("false")) == [[]]
