@@ -226,6 +226,18 @@ def test_language_model_counts_and_proper_classes(spark):
         assert math.isclose(rows[i].base_score, base, abs_tol=1e-6) and rows[i].score <= 0
 
 
+def test_words_of_one_ending_depend_on_the_word_before(spark):
+    from pyspark.sql import functions as F
+
+    # "walking" and "talking" share their ending and are equally frequent.
+    texts = ["dogs walking birds talking", "birds talking dogs walking"] * 150 + [
+        "dogs walking", "dogs talking", "birds talking", "birds walking"]
+    rows = {r.doc_id: r.score for r in language_model.score_texts(documents(spark, texts), F.col("doc_id") < 300).collect()}
+    assert rows[300] > rows[301] + 0.5 and rows[302] > rows[303] + 0.5
+    # The probabilities of all words in one place, each with the end after it, add up to at most one.
+    assert sum(10 ** rows[i] for i in range(300, 304)) <= 1
+
+
 def test_role_repair_is_the_cheapest_and_blocks_agree(spark):
     def cost(roles, to):
         state, total = chat.START, 0.0
