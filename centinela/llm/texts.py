@@ -23,6 +23,8 @@ INVERSE = pow(BASE, -1, 1 << 64)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 LOWER[[9, 10, 11, 12, 13]] = 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
+AS_WRITTEN[[9, 10, 11, 12, 13]] = 32
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -60,7 +62,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Texts:
-    """A slice of texts: bytes in lower case, each text with one blank before and after it.
+    """A slice of texts: bytes in lower case (or as written), each text with one blank before and after it.
 
     `first` and `last` are the positions of a text's bytes in `data` (last
     exclusive); `start`, `end` those of its words, `word_doc` the text of
@@ -68,7 +70,7 @@ class Texts:
     empty text.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, letters: np.ndarray = LOWER):
         column = column.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
         raw = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
@@ -80,7 +82,7 @@ class Texts:
         keep = np.ones(len(self.data), dtype=bool)
         keep[self.first - 1] = False
         keep[-1] = False
-        self.data[keep] = LOWER[raw]
+        self.data[keep] = letters[raw]
         blank = self.data == 32
         border = np.flatnonzero(blank[1:] != blank[:-1]) + 1
         self.start, self.end = border[::2], border[1::2]
