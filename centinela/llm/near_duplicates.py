@@ -11,11 +11,21 @@ aligned / (all - aligned) shingles reach it. Linked texts form a class.
 At a similarity of 0.8 two long texts share none of the sketches with a
 probability of about 1e-5. In a text of few shingles one edit changes most
 choices of PICKED, so texts of up to FEW shingles have FEW_SKETCHES more, of two
-shingles each; with them the probability stays below 5e-5 at any length. Exact copies are one text throughout. Within the texts that
-share a sketch, all are first compared with one of them; only texts that still
-belong to different classes are then compared in pairs, so a large group of
-copies costs one comparison per member, and no link between texts is lost. A
-text of fewer than five words is one shingle; NULL counts as an empty text, and
+shingles each; with them the probability stays below 5e-5 at any length. Exact
+copies are one text throughout.
+
+Texts that share a sketch are compared in three steps, none of which pairs all of them:
+
+1. Each with the most central one, that whose sketches the most texts share. The
+   copies of one text are most like their original, so a large group of copies
+   becomes one class by one comparison per member.
+2. Where up to CROWD texts of several classes share a sketch, in pairs.
+3. Where more do, such as texts around one common passage, only those that also share
+   one of their rarest shingles. Texts as similar as sought have so many in common
+   that the first of them, from the rarest on, comes before as many others in both. So
+   no link is lost, and texts that share little but what all share never meet.
+
+A text of fewer than five words is one shingle; NULL counts as an empty text, and
 all empty texts are copies of each other.
 """
 
@@ -25,7 +35,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from centinela.llm.texts import Texts, mix, slices
 from centinela.session import fresh_path
@@ -35,6 +45,10 @@ SKETCHES = 30
 PICKED = 5
 FEW, FEW_SKETCHES, FEW_PICKED = 20, 14, 2
 SIMILARITY = 0.8
+# Up to so many texts that share a sketch are compared in pairs.
+CROWD = 8
+# Shingles are counted in 2**COUNTER_BITS groups; the counts only order them.
+COUNTER_BITS = 16
 # Hash functions are applied to so many values at once.
 BLOCK = 1 << 20
 
@@ -110,8 +124,8 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return aligned / (total - aligned)
 
 
-def _with_copy(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("copy", F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
+def _digest() -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -127,35 +141,111 @@ def _sketches(batches):
         values = [sketch(t) if len(t) else t for t in texts]
         ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([part.column("copy"), pa.array(counts, pa.int32()), lists],
-                                         names=["copy", "n", "sketches"])
+        yield pa.RecordBatch.from_arrays([part.column("digest"), part.column("doc_id"), pa.array(counts, pa.int32()), lists],
+                                         names=["digest", "doc_id", "n", "sketches"])
 
 
 def _sequences(batches):
     for part in slices(batches):
         hashes, counts = shingles(Texts(part.column("text")))
-        small = (hashes >> np.uint64(32)).astype("<u4")
         yield pa.RecordBatch.from_arrays(
-            [part.column("copy"), pa.array([t.tobytes() for t in np.split(small, np.cumsum(counts)[:-1])], pa.binary())],
-            names=["copy", "sequence"])
+            [part.column("text_no"), pa.array([t.tobytes() for t in np.split(hashes, np.cumsum(counts)[:-1])], pa.binary())],
+            names=["text_no", "sequence"])
 
 
 def _verified(batches):
-    for batch in batches:
-        one, two = batch.column("one").to_pylist(), batch.column("two").to_pylist()
-        close = [similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) >= SIMILARITY for x, y in zip(one, two)]
+    short = lambda sequence: (np.frombuffer(sequence, "<u8") >> np.uint64(32)).astype("<u4")
+    for batch in slices(batches, "one"):
+        close = [similarity(short(x.as_py()), short(y.as_py())) >= SIMILARITY
+                 for x, y in zip(batch.column("one"), batch.column("two"))]
         yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
 
-def _links(pairs: DataFrame, documents: DataFrame, name: str) -> DataFrame:
-    """Those of `pairs` (a, b) whose texts align; only texts in a pair are read again."""
-    pairs = _written(pairs, f"{name}-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("copy")).distinct()
-    texts = documents.join(needed, "copy", "left_semi").select("copy", "text")
-    sequences = _written(texts.mapInArrow(_sequences, "copy string, sequence binary").groupBy("copy").agg(
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """(text_no, digest, doc_id, copies, n, sketches) of every distinct text, written once.
+
+    `doc_id` is the smallest ID among its copies, `copies` their number, `n` the number of shingles.
+    """
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    sketched = documents.select(_digest().alias("digest"), "doc_id", "text").mapInArrow(
+        _sketches, f"digest binary, doc_id {kind}, n int, sketches array<bigint>")
+    return _written(sketched.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n").alias("n"),
+        F.first("sketches").alias("sketches")).withColumn("text_no", F.monotonically_increasing_id()), "texts")
+
+
+def _sequences_of(needed: DataFrame, texts: DataFrame, documents: DataFrame, name: str) -> DataFrame:
+    """(text_no, sequence): the shingles in order of the texts in `needed` (text_no), from one copy each."""
+    chosen = texts.join(needed, "text_no", "left_semi").select("text_no", F.col("digest").alias("_digest"), F.col("doc_id").alias("_id"))
+    chosen = _written(chosen, f"{name}-needed")
+    named = documents.withColumn("digest", _digest())
+    found = named.join(chosen, (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    return _written(found.select("text_no", "text").mapInArrow(_sequences, "text_no bigint, sequence binary").groupBy("text_no").agg(
         F.max("sequence").alias("sequence")), f"{name}-sequences")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, documents: DataFrame, name: str) -> DataFrame:
+    """Those of `pairs` (a, b) whose texts align; only texts in a pair are read again."""
+    pairs = _written(pairs.distinct(), f"{name}-pairs")
+    sequences = _sequences_of(pairs.select(F.explode(F.array("a", "b")).alias("text_no")).distinct(), texts, documents, name)
     both = (pairs.join(sequences.toDF("a", "one"), "a").join(sequences.toDF("b", "two"), "b"))
-    return _written(both.mapInArrow(_verified, "a string, b string"), f"{name}-links")
+    return _written(both.mapInArrow(_verified, "a bigint, b bigint"), f"{name}-links")
+
+
+def _fits(n: Column, m: Column) -> Column:
+    return F.least(n, m) >= SIMILARITY * F.greatest(n, m)
+
+
+def _pairs_within(rows: DataFrame, key: str, also: Column | bool = True) -> DataFrame:
+    """Pairs (a, b) of texts of different classes with the same `key`, numbered _1 and _2 in the condition `also`."""
+    one, two = (rows.select(key, *(F.col(c).alias(f"{c}_{i}") for c in rows.columns if c != key)) for i in (1, 2))
+    return one.join(two, key).where((F.col("text_no_1") < F.col("text_no_2")) & (F.col("class_1") != F.col("class_2"))
+                                    & _fits(F.col("n_1"), F.col("n_2")) & also).select(F.col("text_no_1").alias("a"), F.col("text_no_2").alias("b"))
+
+
+def rarest(sequence: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The shingles by which a text can meet a similar one first, from the rarest on."""
+    n = len(sequence)
+    order = np.lexsort((sequence, counts[(sequence >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))
+    return sequence[order[:n - int(np.ceil(SIMILARITY * n - 1e-9)) + 1]]
+
+
+def _rare_pairs(crowded: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different classes among `crowded` (text_no, n, class) that share one of their rarest shingles."""
+    sequences = _sequences_of(crowded.select("text_no"), texts, documents, "crowded")
+
+    def count(batches):
+        total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        for batch in batches:
+            for sequence in batch.column("sequence"):
+                group = np.frombuffer(sequence.as_py(), "<u8") >> np.uint64(64 - COUNTER_BITS)
+                total += np.bincount(group.astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["group", "n"])
+
+    found = sequences.select("sequence").mapInArrow(count, "group int, n bigint").groupBy("group").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+    for group, n in found:
+        counts[group] = n
+
+    def choose(batches):
+        for batch in slices(batches, "sequence"):
+            chosen = [rarest(np.frombuffer(s.as_py(), "<u8"), counts) for s in batch.column("sequence")]
+            size = np.array([len(rare) for rare in chosen])
+            row = np.repeat(np.arange(len(size)), size)
+            after = batch.column("n").to_numpy()[row] - (np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(row)) for c in ("text_no", "n", "class")),
+                 pa.array(np.concatenate(chosen).view(np.int64)), pa.array(after, pa.int32())],
+                names=["text_no", "n", "class", "shingle", "most"])
+
+    # `most` shingles can be shared if this is the first one that is.
+    rare = _written(crowded.join(sequences, "text_no").select("text_no", "n", "class", "sequence").mapInArrow(
+        choose, "text_no bigint, n int, class bigint, shingle bigint, most int"), "rare-shingles")
+    mixed = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    rare = _written(rare.join(mixed.select("shingle"), "shingle"), "shared-shingles")
+    enough = F.least("most_1", "most_2") >= (F.col("n_1") + F.col("n_2")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return _pairs_within(rare, "shingle", enough)
 
 
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -179,51 +269,52 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """(copy, doc_id, class_copy, class_id) of every distinct text.
+    """(digest, doc_id, copies, class_digest, class_id) of every distinct text.
 
-    `copy` is the text's digest, `doc_id` the smallest ID among its copies;
-    `class_id` and `class_copy` name the class's document of smallest ID.
+    `doc_id` is the smallest ID among its copies; `class_id` and `class_digest`
+    name the class's document of smallest ID.
     """
-    documents = _with_copy(documents.select("doc_id", "text"))
-    ids = documents.groupBy("copy").agg(F.min("doc_id").alias("doc_id"))
-    sketched = documents.select("copy", "text").mapInArrow(_sketches, "copy string, n int, sketches array<bigint>")
-    distinct = sketched.where("n > 0").groupBy("copy", "n", "sketches").agg(F.count(F.lit(1)).alias("copies"))
-    members = _written(distinct.select("copy", "n", F.explode("sketches").alias("bucket")), "sketches")
-
-    shared = members.groupBy("bucket").agg(F.min("copy").alias("b"), F.max("copy").alias("_last")).where("b != _last")
-    fits = lambda n, m: (F.least(n, m) >= SIMILARITY * F.greatest(n, m))
-    members = _written(members.join(shared.select("bucket", "b"), "bucket"), "shared-sketches")
-    links = _links(members.where("copy != b").select(F.col("copy").alias("a"), "b").distinct(), documents, "first")
-
-    grouped = members.join(components(links).toDF("copy", "class"), "copy", "left").withColumn(
-        "class", F.coalesce("class", "copy"))
-    mixed = grouped.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    rest = _written(grouped.join(mixed.select("bucket"), "bucket", "left_semi"), "mixed-sketches")
-    one, two = (rest.select("bucket", *(F.col(c).alias(f"{c}_{i}") for c in ("copy", "n", "class", "b"))) for i in (1, 2))
-    pairs = one.join(two, "bucket").where(
-        (F.col("copy_1") < F.col("copy_2")) & (F.col("class_1") != F.col("class_2"))
-        & (F.col("copy_1") != F.col("b_1")) & fits(F.col("n_1"), F.col("n_2")))
-    more = _links(pairs.select(F.col("copy_1").alias("a"), F.col("copy_2").alias("b")).distinct(), documents, "second")
-
-    classes = ids.join(components(links.union(more)).toDF("copy", "class"), "copy", "left").withColumn(
-        "class", F.coalesce("class", "copy"))
-    classes = _written(classes, "texts")
-    first = classes.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy")).alias("first"))
-    return classes.join(first, "class").select(
-        "copy", "doc_id", F.col("first.copy").alias("class_copy"), F.col("first.doc_id").alias("class_id"))
+    documents = documents.select("doc_id", "text")
+    texts = distinct_texts(documents)
+    by_bucket = Window.partitionBy("bucket").orderBy("text_no")
+    neighbours = [f("text_no").over(by_bucket) for f in (F.lag, F.lead)]
+    members = texts.select("text_no", "n", F.explode("sketches").alias("bucket")).select(
+        "*", F.coalesce(*neighbours).alias("other")).where("other IS NOT NULL").drop("other")
+    members = _written(members, "shared-sketches")
+
+    size = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    central = members.join(size, "bucket").groupBy("text_no").agg(F.sum("size").alias("weight"))
+    pivots = members.join(central, "text_no").groupBy("bucket").agg(F.max(F.struct("weight", "text_no", "n")).alias("pivot"))
+    first = members.join(pivots, "bucket").where((F.col("text_no") != F.col("pivot.text_no")) & _fits(F.col("n"), F.col("pivot.n")))
+    links = _links(first.select(F.col("text_no").alias("a"), F.col("pivot.text_no").alias("b")), texts, documents, "first")
+
+    grouped = members.join(components(links).toDF("text_no", "class"), "text_no", "left").withColumn(
+        "class", F.coalesce("class", "text_no"))
+    mixed = grouped.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                          F.count(F.lit(1)).alias("size")).where("low != high")
+    rest = _written(grouped.join(mixed.select("bucket", "size"), "bucket"), "mixed-sketches")
+    crowded = _written(rest.where(F.col("size") > CROWD).select("text_no", "n", "class").distinct(), "crowded")
+    pairs = _pairs_within(rest.where(F.col("size") <= CROWD), "bucket").union(_rare_pairs(crowded, texts, documents))
+    more = _links(pairs, texts, documents, "second")
+
+    classes = texts.join(components(links.union(more)).toDF("text_no", "class"), "text_no", "left").select(
+        "text_no", "digest", "doc_id", "copies", F.coalesce("class", "text_no").alias("class"))
+    classes = _written(classes, "classes-of-texts")
+    least = classes.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_no", "digest")).alias("first"))
+    return classes.join(least, "class").select(
+        "digest", "doc_id", "copies", F.col("first.digest").alias("class_digest"), F.col("first.doc_id").alias("class_id"))
 
 
 def label_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id) of every document; class_id is the smallest doc_id among its near duplicates."""
-    classes = _written(near_duplicate_classes(documents).select("copy", "class_id"), "text-classes")
-    return _with_copy(documents.select("doc_id", "text")).select("doc_id", "copy").join(classes, "copy").select(
-        "doc_id", "class_id")
+    classes = _written(near_duplicate_classes(documents).select("digest", "class_id"), "text-classes")
+    return documents.select("doc_id", _digest().alias("digest")).join(classes, "digest").select("doc_id", "class_id")
 
 
 def keep_one_per_class(documents: DataFrame) -> DataFrame:
     """`documents` with one row of each class, that of the smallest doc_id; same columns."""
-    chosen = _written(near_duplicate_classes(documents).where("copy = class_copy").select(
-        F.col("copy").alias("_digest"), F.col("class_id").alias("_id")), "chosen")
-    named = documents.withColumn("_digest", F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
-    same = (named["_digest"] == chosen["_digest"]) & named["doc_id"].eqNullSafe(chosen["_id"])
-    return named.join(chosen, same, "left_semi").dropDuplicates(["_digest"]).select(*documents.columns)
+    chosen = _written(near_duplicate_classes(documents).where("digest = class_digest").select("digest", "class_id", "copies"), "chosen")
+    rows = documents.select(F.struct("*").alias("row"), _digest().alias("own"), F.col("doc_id").alias("id"))
+    kept = rows.join(chosen, (F.col("own") == F.col("digest")) & F.col("id").eqNullSafe(F.col("class_id")))
+    # Only a text with copies can have several rows of the same ID.
+    return kept.where("copies = 1").union(kept.where("copies > 1").dropDuplicates(["own"])).select("row.*")
