@@ -9,6 +9,10 @@ all its occurrences in the word are contracted in one step, to the same
 result.) Decoding joins tokens with the vocabulary and concatenates their bytes
 in order.
 
+Words of more than CUT bytes, as in languages written without spaces, are first cut
+where no token of the vocabulary can lie across: no merge ever joins what is on the
+two sides, so the parts have the tokens of the whole.
+
 The ranks come from a file in tiktoken's format. NULL counts as an empty text,
 which has no tokens.
 """
@@ -17,7 +21,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from functools import lru_cache
+from threading import Timer
 
 import duckdb
 import numpy as np
@@ -34,6 +38,10 @@ GROUP_BYTES = 1 << 18
 REMEMBERED = 500_000
 # Texts are taken in slices of so many bytes, so that a query has many words to work on.
 SLICE = 1 << 21
+# Words longer than this are cut; whether tokens lie across a place is judged by so many bytes on either side.
+CUT, SIDE = 24, 3
+# A worker process gives up its codec when it had no task for so many seconds.
+IDLE = 3.0
 # Steps of one recursive query; words with pairs left go into the next one.
 STEPS = 40
 
@@ -83,6 +91,16 @@ WITH RECURSIVE step(n, word, pos, token) AS (
 SELECT word, pos, token, n FROM step QUALIFY n = max(n) OVER (PARTITION BY word) ORDER BY word, pos"""
 
 
+def _border_keys(data: np.ndarray, before: int, after: int) -> np.ndarray:
+    """For every place between two bytes: a 20-bit hash of `before` bytes before and `after` bytes after it."""
+    pad = np.concatenate([np.zeros(SIDE, np.uint8), data, np.zeros(SIDE, np.uint8)]).astype(np.uint64)
+    n, key = len(data) - 1, np.full(len(data) - 1, before * 8 + after, dtype=np.uint64)
+    for i in (*range(SIDE - before + 1, SIDE + 1), *range(SIDE + 1, SIDE + 1 + after)):
+        key = (key + pad[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(29)
+    return (key >> np.uint64(9)) & np.uint64((1 << 20) - 1)
+
+
 class Codec:
     """Encoder and decoder of one task."""
 
@@ -98,6 +116,7 @@ class Codec:
         for token, number in self.vocabulary.items():
             if len(token) == 1:
                 self.bytes[token[0]] = number
+        self.across = self._borders(list(self.vocabulary))
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self._fill("merges", first=first, second=second, rank=rank, every=~np.isin(rank, early))
         tokens = sorted(self.vocabulary.items(), key=lambda x: x[1])
@@ -111,6 +130,35 @@ class Codec:
         self.db.execute(f"CREATE OR REPLACE TABLE {table} AS SELECT * FROM rows_in")
         self.db.unregister("rows_in")
 
+    @staticmethod
+    def _borders(tokens: list[bytes]) -> np.ndarray:
+        """Which hashes of the bytes around a place occur within tokens; several places may share one."""
+        size = np.array([len(t) for t in tokens])
+        data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        within = np.arange(1, len(data)) - np.repeat(np.cumsum(size) - size, size)[:-1]
+        left = np.repeat(size, size)[:-1] - within
+        found = np.zeros(1 << 20, dtype=bool)
+        for before in range(1, SIDE + 1):
+            for after in range(1, SIDE + 1):
+                here = (left > 0) & (np.minimum(within, SIDE) == before) & (np.minimum(left, SIDE) == after)
+                found[_border_keys(data, before, after)[here]] = True
+        return found
+
+    def cut(self, words: list[bytes]) -> list[list[bytes]]:
+        """Each word in parts that no token can join."""
+        data = np.frombuffer(b"".join(words), dtype=np.uint8)
+        joined = np.zeros(len(data) - 1, dtype=bool)
+        for before in range(1, SIDE + 1):
+            for after in range(1, SIDE + 1):
+                joined |= self.across[_border_keys(data, before, after)]
+        ends = np.cumsum([len(w) for w in words])
+        joined[ends[:-1] - 1] = False
+        places = np.concatenate([[0], np.flatnonzero(~joined) + 1, [len(data)]])
+        whole = data.tobytes()
+        parts = [whole[a:b] for a, b in zip(places.tolist(), places[1:].tolist())]
+        last = np.searchsorted(places, ends).tolist()
+        return [parts[a:b] for a, b in zip([0, *last], last)]
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -133,18 +181,34 @@ class Codec:
         return token[np.argsort(pos, kind="stable")], np.bincount(word, minlength=len(words))
 
     def _learn(self, words: set[str]) -> None:
-        tokens, lengths = [self.tokens], [self.length]
+        long = sorted(w for w in words if len(w) * 4 > CUT and len(w.encode()) > CUT)
+        if not long:
+            return self._learn_whole(words)
+        # Parts may end within a character; such bytes are kept as surrogates.
+        parts = [[p.decode("utf-8", "surrogateescape") for p in word] for word in self.cut([w.encode() for w in long])]
+        self._learn_whole((words.difference(long) | {p for word in parts for p in word}) - self.known.keys())
+        cut = [(w, p) for w, p in zip(long, parts) if len(p) > 1]
+        ids = np.fromiter((self.known[p] for _, word in cut for p in word), np.int64)
+        size = self.length[ids]
+        ends = np.cumsum(size)
+        new = self.tokens[np.arange(size.sum()) + np.repeat(self.start[ids] - ends + size, size)]
+        lengths = np.diff(np.concatenate([[0], ends])[np.cumsum([0, *(len(word) for _, word in cut)])])
+        self._remember([w for w, _ in cut], [new], [lengths])
+
+    def _remember(self, words: list[str], tokens: list[np.ndarray], lengths: list[np.ndarray]) -> None:
+        self.known.update(zip(words, range(len(self.length), len(self.length) + len(words))))
+        self.tokens, self.length = np.concatenate([self.tokens, *tokens]), np.concatenate([self.length, *lengths])
+        self.start = np.cumsum(self.length) - self.length
+
+    def _learn_whole(self, words: set[str]) -> None:
+        encoded = {w: w.encode("utf-8", "surrogateescape") for w in words}
         for query in (MERGE_SHORT, MERGE_LONG):
-            chosen = sorted(w for w in words if (len(w.encode()) > LONG) == (query == MERGE_LONG))
-            raw = [w.encode() for w in chosen]
+            chosen = sorted(w for w, raw in encoded.items() if (len(raw) > LONG) == (query == MERGE_LONG))
+            raw = [encoded[w] for w in chosen]
             group = np.cumsum([len(w) for w in raw], dtype=np.int64) // GROUP_BYTES
-            for part in np.split(np.arange(len(raw)), np.flatnonzero(np.diff(group)) + 1):
-                found, count = self._merge([raw[i] for i in part], query)
-                tokens.append(found.astype(np.int32))
-                lengths.append(count)
-            self.known.update(zip(chosen, range(len(self.known), len(self.known) + len(chosen))))
-        self.tokens, self.length = np.concatenate(tokens), np.concatenate(lengths)
-        self.start = np.cumsum(self.length) - self.length
+            found = [self._merge([raw[i] for i in part], query)
+                     for part in np.split(np.arange(len(raw)), np.flatnonzero(np.diff(group)) + 1)]
+            self._remember(chosen, [tokens.astype(np.int32) for tokens, _ in found], [count for _, count in found])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token IDs of all texts one after the other, and their number per text."""
@@ -172,10 +236,26 @@ class Codec:
         return [bytes.fromhex(found.get(i, "")) for i in range(len(counts))]
 
 
-@lru_cache(maxsize=1)
+_held: dict[bytes, Codec] = {}
+_release: list[Timer] = []
+
+
 def codec(ranks: bytes) -> Codec:
-    """The codec of this worker process; built once for all its tasks."""
-    return Codec(ranks)
+    """The codec of this worker process, kept from one task to the next and given up when none follows."""
+    while _release:
+        _release.pop().cancel()
+    if ranks not in _held:
+        _held.clear()
+        _held[ranks] = Codec(ranks)
+    return _held[ranks]
+
+
+def task_ended() -> None:
+    """Give the codec up after IDLE seconds, unless the process gets another task that needs it."""
+    timer = Timer(IDLE, _held.clear)
+    timer.daemon = True
+    _release.append(timer)
+    timer.start()
 
 
 def read_ranks(path: str) -> bytes:
@@ -193,6 +273,7 @@ def encode_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
             ids, counts = codec(ranks).encode(part.column("text").to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([*part.select(others).columns, lists], names=[*others, "ids"])
+        task_ended()
 
     chosen = documents.select(*others)
     return chosen.mapInArrow(work, StructType([*chosen.schema, StructField("ids", ArrayType(IntegerType()))]))
@@ -212,6 +293,7 @@ def round_trip(documents: DataFrame, ranks: bytes) -> DataFrame:
                  pa.array([hashlib.sha256(t.tobytes()).hexdigest() for t in texts]),
                  pa.array([hashlib.sha256(t).hexdigest() for t in decoded])],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        task_ended()
 
     return documents.select("doc_id", "text").mapInArrow(
         work, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

@@ -93,14 +93,10 @@ def _emit(rows: list[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
-    """(conv_id, block, n_turns, n_relabelled, rendered): every conversation's repaired sequence.
-
-    A conversation whose turn numbers stay within one block is one row; the
-    blocks of a longer one are to be joined in order.
-    """
+    """(conv_id, n_turns, n_relabelled, rendered): every conversation's repaired sequence, one row each."""
     spark = conversations.sparkSession
     block = F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit((1 << 62))).cast("bigint")
-    chats = conversations.select("conv_id", block.alias("block"), "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    chats = conversations.select("conv_id", block.alias("block"), "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
     kind = chats.schema["conv_id"].dataType.simpleString()
     key = pa.int64() if kind == "bigint" else pa.string() if kind == "string" else pa.int32()
     costs_schema = pa.schema([("conv_id", key), ("block", pa.int64()), ("costs", pa.list_(pa.float64()))])
@@ -144,5 +140,8 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     states = spark.read.parquet(path).repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInArrow(
         choose, f"conv_id {kind}, block bigint, since int, until int, last boolean").toDF("c", "b", "since", "until", "last")
     both = chats.join(states, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b"))).drop("c", "b")
-    return both.repartition("conv_id", "block").sortWithinPartitions(*order).mapInArrow(
+    blocks = both.repartition("conv_id", "block").sortWithinPartitions(*order).mapInArrow(
         write, f"conv_id {kind}, block bigint, n_turns int, n_relabelled int, rendered string")
+    in_order = F.array_sort(F.collect_list(F.struct("block", "rendered")))
+    return blocks.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), F.sum("n_relabelled").alias("n_relabelled"),
+                                         F.array_join(F.transform(in_order, lambda b: b["rendered"]), "").alias("rendered"))

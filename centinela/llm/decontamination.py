@@ -92,7 +92,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     found = spark.read.parquet(path).distinct()
 
     start = F.col("pos") - F.col("place")
-    inside = found.join(wanted, "pair").where(start >= 0).join(keyed, "key").where(
+    # The list of documents with such a pair has a file's known size: if small, it goes to all tasks and no other text is shuffled.
+    path = fresh_path(spark, "benchmark-suspects")
+    found.select(F.col("key").alias("suspect")).distinct().write.parquet(path)
+    suspects = keyed.join(spark.read.parquet(path), F.col("key") == F.col("suspect"), "left_semi")
+    inside = found.join(wanted, "pair").where(start >= 0).join(suspects, "key").where(
         start + F.col("length") <= F.size("t")).select(
         "key", "doc_id", "item_id", "exact", "template", "item_words", start.alias("start"),
         F.slice("t", F.greatest(start + 1, F.lit(1)), F.col("length")).alias("words"))
@@ -108,6 +112,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`documents` without those that hold a part of a benchmark item."""
-    leaks = find_leaks(documents, benchmark).select(F.col("key").alias("_leak")).distinct()
-    return documents.withColumn("_leak", F.xxhash64("doc_id", "text")).join(leaks, "_leak", "left_anti").select(
-        *documents.columns)
+    leaks = find_leaks(documents, benchmark).select(F.col("key").alias("leak")).distinct()
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("own"))
+    return rows.join(leaks, F.col("own") == F.col("leak"), "left_anti").select("row.*")

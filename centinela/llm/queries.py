@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -71,9 +73,14 @@ def private_documents(spark: SparkSession, root: str) -> DataFrame:
     return pseudonyms.pseudonymise(load(spark, root, "documents"), pseudonym_key())
 
 
+@lru_cache(maxsize=1)
+def _session_key() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key() -> str:
-    """The key of the pseudonyms; without one set, pseudonyms are the same everywhere and protect nobody who is known."""
-    return os.environ.get("PSEUDONYM_KEY", "unkeyed")
+    """The secret key of the pseudonyms. Whoever knows it can reverse them, so without one set each process draws its own."""
+    return os.environ.get("PSEUDONYM_KEY") or _session_key()
 
 
 def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:

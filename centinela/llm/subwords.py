@@ -44,7 +44,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
     texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    return texts.select("text", F.col("_label").alias("label"))
+    # Rows that repeat a document count once, however many there are.
+    return texts.dropDuplicates(["doc_id", "text"]).select("text", F.col("_label").alias("label"))
 
 
 def fit_in_one_task(sample: DataFrame, fit: Callable[[Iterator[pa.RecordBatch]], FeatureWeights]) -> FeatureWeights:

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from centinela.session import fresh_path
 
+# Names under which anyone may register a domain, such as co.uk: short labels below a country's; no host is their child.
+PUBLIC_SUFFIX = r"^[^.]{1,3}[.][a-z]{2}$"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Rows of one host are joined in this many parts, so a host that holds much of the pages is not one task.
 PARTS = 32
@@ -70,7 +72,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     hyper = pages.select(host.alias("src"), F.explode(targets).alias("dst")).select(
         "src", F.translate("dst", UPPER, LOWER).alias("dst"))
     parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    family = pages.select(host.alias("host")).distinct().select("host", parent.alias("parent")).where("parent != ''")
+    family = pages.select(host.alias("host")).distinct().select("host", parent.alias("parent")).where((F.col("parent") != "") & ~F.col("parent").rlike(PUBLIC_SUFFIX))
     return (hyper.union(family).union(family.select("parent", "host"))
             .where("src != dst AND src != '' AND dst != ''").distinct())
 

@@ -39,6 +39,7 @@ from centinela.session import fresh_path
 ARCHIVE_BYTES, ARCHIVE_RECORDS = 1 << 28, 50_000
 # Captures of one merging task.
 RANGE_ROWS = 200_000
+MOST_TASKS = 20_000
 CHUNK = 1 << 20
 END = b"\r\n\r\n"
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -189,7 +190,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 rows.sort(key=_order)
                 yield pa.RecordBatch.from_pylist([{**row, "nth": i} for i, row in enumerate(rows)], schema=schema)
 
-    return archives.select("archive").repartition("archive").mapInArrow(work, f"{CAPTURES}, nth bigint")
+    # An archive is work for a task of its own, up to a number that one job can hold.
+    tasks = max(1, min(archives.count(), MOST_TASKS))
+    return archives.select("archive").repartition(tasks).mapInArrow(work, f"{CAPTURES}, nth bigint")
 
 
 def _order(row: dict) -> tuple:

@@ -251,8 +251,56 @@ def test_role_repair_is_the_cheapest_and_blocks_agree(spark):
         assert cost(roles, chat.repair(list(roles))) == best
     long = [(1, i, "user" if i % 2 == 0 else "assistant", str(i)) for i in range(600)]
     rows = [*long, long[3], (2, 0, "assistant", "hi"), (2, None, None, None), (None, 0, "user", "n")]
-    out = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy(
-        "conv_id", "block").collect()
-    whole = "".join(r.rendered for r in out if r.conv_id == 1)
-    assert whole == chat.render([t[3] for t in long], [1, 2] * 300)
-    assert "".join(r.rendered for r in out if r.conv_id == 2).startswith("<|user|>\n\n<|end|>\n<|assistant|>\nhi")
+    out = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    rendered = {r.conv_id: r.rendered for r in out}
+    assert len(out) == 3 and rendered[1] == chat.render([t[3] for t in long], [1, 2] * 300)
+    assert rendered[2].startswith("<|user|>\n\n<|end|>\n<|assistant|>\nhi")
+
+
+def test_text_without_spaces_has_the_same_tokens(monkeypatch):
+    tiktoken = pytest.importorskip("tiktoken")
+    import base64
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        data = file.read()
+    codec = byte_pairs.codec(data)
+    tokens = list(codec.vocabulary)
+    public = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=codec.vocabulary, special_tokens={})
+    rng = random.Random(7)
+    texts = ["".join(chr(rng.randrange(first, last)) for _ in range(rng.randint(1, 90)))
+             for first, last in ((0x4E00, 0x9FFF), (0xE01, 0xE2F), (0x3041, 0x3090)) for _ in range(60)]
+    texts += [b"".join(rng.choices(tokens, k=40)).decode("utf-8", "ignore").replace(" ", "") for _ in range(100)]
+    ids, counts = codec.encode(texts)
+    assert [t.tolist() for t in np.split(ids, np.cumsum(counts)[:-1])] == [public.encode_ordinary(t) for t in texts]
+    monkeypatch.setattr(byte_pairs, "IDLE", 0.0)
+    byte_pairs.task_ended()
+    byte_pairs._release[-1].join()
+    assert not byte_pairs._held
+
+
+def test_texts_around_one_passage_meet_only_if_similar(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 2)
+    passage = words(0, 90)
+    # 60 texts that share three quarters of their words, and near copies of two of them.
+    texts = [[*words(i, 15), *passage, *words(i + 500, 15)] for i in range(1, 61)]
+    texts += [[*texts[i][:40], "changed", *texts[i][41:]] for i in (3, 44)]
+    pairs, found = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda p, *rest: pairs.append(p.distinct().count()) or found(p, *rest))
+    classes = near_duplicates.label_documents(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {**{i: i for i in range(60)}, 60: 3, 61: 44}
+    assert pairs[1] < 2 * len(texts)
+
+
+def test_stages_keep_columns_with_clashing_names(spark):
+    rows = [(1, "a b c d e f g", "x", 1), (2, "a b c d e f g", "y", 2), (3, None, "z", 3), (3, None, "z", 3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _digest string, _leak int")
+    kept = near_duplicates.keep_one_per_class(table).collect()
+    assert sorted(tuple(r) for r in kept) == [rows[0], rows[2]]
+    benchmark = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.remove_leaks(table, benchmark).collect()] == rows[2:]
+
+
+def test_hosts_below_a_public_suffix_are_strangers(spark):
+    pages = [(1, "http://a.co.uk/", ""), (2, "http://b.co.uk/", ""), (3, "http://x.a.co.uk/", "")]
+    links = url_filter.host_links(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {tuple(r) for r in links.collect()} == {("x.a.co.uk", "a.co.uk"), ("a.co.uk", "x.a.co.uk")}
