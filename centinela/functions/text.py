@@ -22,6 +22,12 @@ def normalize_text(col: Column | str) -> Column:
     return F.regexp_replace(F.translate(lowered, ACCENTED, PLAIN), r" {2,}", " ")
 
 
+def plain_text(col: Column | str) -> Column:
+    """Trimmed, blank runs as one space, lower case, á é í ó ú ü ñ without their marks; NULL if nothing is left."""
+    spaced = F.trim(F.regexp_replace(_c(col), r"\s+", " "))
+    return F.nullif(F.translate(F.lower(spaced), ACCENTED + "üñ", PLAIN + "un"), F.lit(""))
+
+
 def door_text(num_puerta: Column | str) -> Column:
     """Door number as a whole number without decimals, or 'S/N' when missing."""
     n = _c(num_puerta)

@@ -12,11 +12,13 @@ nested worklist) touch rows individually.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from centinela.functions.dates import epi_week, epi_year
 from centinela.functions.ids import clean_id
+from centinela.functions.text import plain_text
 from centinela.schemas import CONFIRMED, FOLLOW_UP, OPEN_STATES, RULED_OUT
 
 FINISHED = "finalizado"
@@ -223,3 +225,68 @@ def test_positivity(lab: DataFrame) -> DataFrame:
         F.count_if(decided & (result == NEGATIVE)).alias("negative"),
         F.count_if(decided & (result == INDETERMINATE)).alias("indeterminate"))
     return counts.withColumn("positivity", F.when(F.col("finished") > 0, F.col("positive") / F.col("finished")))
+
+
+def turnaround(samples: DataFrame, slow: float = 1.5) -> DataFrame:
+    """Days from sample to result per laboratory, disease and test: n, media, exact mediana and p90, maximo, lento.
+
+    A laboratory is slow if its median exceeds `slow` times that of all laboratories
+    for the same disease and test. Samples are counted per number of days first, so
+    the exact quantiles of both come from one short histogram, whatever their number.
+    """
+    key = ["laboratorio", "evento", "test"]
+    days = F.datediff("fecha_resultado", "fecha_muestra")
+    one_each = samples.select("sample_id", *key, "estado", "fecha_muestra", "fecha_resultado").distinct()
+    counts = one_each.where((F.lower(F.trim("estado")) == FINISHED) & (days >= 0)).groupBy(
+        *(plain_text(c).alias(c) for c in key), days.alias("dias")).agg(F.count(F.lit(1)).alias("n"))
+    own = counts.groupBy(*key).agg(
+        F.sum("n").alias("samples"), (F.sum(F.col("dias") * F.col("n")) / F.sum("n")).alias("media"),
+        F.percentile("dias", [0.5, 0.9], F.col("n")).alias("q"), F.max("dias").alias("maximo"))
+    pooled = counts.groupBy(F.col("evento").alias("e"), F.col("test").alias("t")).agg(F.percentile("dias", 0.5, F.col("n")).alias("usual"))
+    return own.join(pooled, F.col("evento").eqNullSafe(F.col("e")) & F.col("test").eqNullSafe(F.col("t"))).select(
+        *key, F.col("samples").alias("n"), "media", F.col("q")[0].alias("mediana"), F.col("q")[1].alias("p90"), "maximo",
+        (F.col("q")[0] > slow * F.col("usual")).alias("lento"))
+
+
+# Policy: the key that a lab row and a case must share, and how rows that are no clear result count.
+COMPARED = {
+    1: (["cedula", "evento_key"], "finished"), 2: (["cedula_id", "evento_key"], "finished"), 3: (["cedula_id"], "finished"),
+    4: (["cedula_id"], "pending"), 5: (["cedula_id"], "decided"),
+}
+
+
+def compare_policies(cases: DataFrame, lab: DataFrame) -> DataFrame:
+    """Per policy of COMPARED, the open cases without a sample, by resulting status, and the alerts raised.
+
+    'finished': only finished rows count, one without a known result means follow-up.
+    'pending': an unfinished row means follow-up; 'decided': only known results decide.
+    The last row that decides sets the status. Lab rows are summarised once, per ID text and
+    disease, to the last outcome of each rule; the coarser keys merge these summaries,
+    and cases are counted per key, so no case ever meets a lab row.
+    """
+    finished = F.lower(F.trim("estado")) == FINISHED
+    known = F.when(F.col("deciding"), F.element_at(F.create_map(*[F.lit(x) for kv in OUTCOME.items() for x in kv]), F.col("resultado_key")))
+    outcome = {"finished": F.when(finished, F.coalesce(known, F.lit(FOLLOW_UP))), "pending": F.when(~finished, FOLLOW_UP).otherwise(known),
+               "decided": known}
+    last = lambda value: F.max(F.when(value.isNotNull(), F.struct(_sort_key(BY_PERSON).alias("k"), value.alias("o"))))
+    count = lambda result: F.count_if(F.col("deciding") & (F.col("resultado_key") == result))
+    fine = prepare_lab(lab).groupBy("cedula", "cedula_id", "evento_key").agg(
+        *(last(value).alias(rule) for rule, value in outcome.items()), F.count(F.lit(1)).alias("rows"),
+        F.count_if(finished).alias("finished_rows"), count(POSITIVE).alias("investigaciones"), count(INDETERMINATE).alias("segundas_muestras"))
+    open_cases = prepare_cases(cases).where(F.col("estado").isin(*OPEN_STATES)).groupBy("cedula", "cedula_id", "evento_key").agg(
+        F.count(F.lit(1)).alias("cases"))
+    parts = []
+    for number, (key, rule) in COMPARED.items():
+        only_finished = rule == "finished"
+        total = lambda c: F.sum(F.lit(0) if only_finished else F.col(c)).alias(c)
+        labs = fine.groupBy(*key).agg(F.max(rule).alias("last"), F.sum("finished_rows" if only_finished else "rows").alias("matched"),
+                                      total("investigaciones"), total("segundas_muestras"))
+        status = F.coalesce("last.o", F.lit(FOLLOW_UP))
+        found = F.coalesce(F.col("matched") > 0, F.lit(False))
+        cases_if = lambda when, name: F.coalesce(F.sum(F.when(when, F.col("cases"))), F.lit(0)).alias(name)
+        alerts = lambda c: F.coalesce(F.sum(F.col("cases") * F.col(c)), F.lit(0)).alias(c)
+        parts.append(open_cases.groupBy(*key).agg(F.sum("cases").alias("cases")).join(labs, key, "left").agg(
+            F.lit(number).alias("politica"), cases_if(~found, "sin_muestra"), cases_if(found & (status == CONFIRMED), "confirmados"),
+            cases_if(found & (status == RULED_OUT), "descartados"), cases_if(found & (status == FOLLOW_UP), "seguimiento"),
+            alerts("investigaciones"), alerts("segundas_muestras")))
+    return reduce(DataFrame.union, parts)

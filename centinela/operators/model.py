@@ -59,6 +59,41 @@ def trend_surface_terms(grid: DataFrame, altitude: bool = True) -> DataFrame:
     return grid.select(*cols)
 
 
+SURFACE = ["xcoord", "ycoord", "Alt_mean"]
+SURFACE_TERMS = TREND_TERMS + ALTITUDE_TERMS
+
+
+def scaling(grid: DataFrame) -> dict[str, tuple[float, float]]:
+    """Mean and standard deviation of position and altitude over cells that have all three; a constant has deviation 1."""
+    known = grid.select(*(clean_double(F.col(c)).alias(c) for c in SURFACE)).dropna()
+    row = known.agg(*(f(c).alias(f"{c}_{i}") for c in SURFACE for i, f in enumerate((F.avg, F.stddev_pop)))).first()
+    return {c: (row[f"{c}_0"] or 0.0, row[f"{c}_1"] or 1.0) for c in SURFACE}
+
+
+def scaled(grid: DataFrame, scales: dict[str, tuple[float, float]]) -> DataFrame:
+    """Position and altitude as deviations from the mean, so that their products hardly depend on one another."""
+    return grid.withColumns({c: (F.col(c) - mean) / deviation for c, (mean, deviation) in scales.items()})
+
+
+def unscaled_coefficients(coefs: dict[str, float], scales: dict[str, tuple[float, float]]) -> dict[str, float]:
+    """The coefficients of a second-degree surface for the plain terms, from those for the scaled ones."""
+    out = dict.fromkeys([INTERCEPT, *SURFACE_TERMS], 0.0)
+    out[INTERCEPT] = coefs[INTERCEPT]
+    for i, a in enumerate(SURFACE):
+        mean_a, deviation_a = scales[a]
+        out[a] += coefs[a] / deviation_a
+        out[INTERCEPT] -= coefs[a] * mean_a / deviation_a
+        for b in SURFACE[i:]:
+            mean_b, deviation_b = scales[b]
+            term = f"{a}_2" if a == b else f"{a}_{b}"
+            value = coefs[term] / (deviation_a * deviation_b)
+            out[term] += value
+            out[a] -= value * mean_b
+            out[b] -= value * mean_a
+            out[INTERCEPT] += value * mean_a * mean_b
+    return out
+
+
 def train_test_split(grid: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
     u = seeded_uniform(seed, F.col("FID"))
     return grid.withColumn("u", u).withColumn("is_test", F.col("u") < test_share)

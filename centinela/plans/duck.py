@@ -28,6 +28,10 @@ def norm_text(col: str) -> str:
     return f"regexp_replace(translate(lower(trim({col})), 'áéíóú', 'aeiou'), ' {{2,}}', ' ', 'g')"
 
 
+def plain_text(col: str) -> str:
+    return f"nullif(translate(lower(trim(regexp_replace({col}, '\\s+', ' ', 'g'))), 'áéíóúüñ', 'aeiouun'), '')"
+
+
 def uniform(seed: int, key: str) -> str:
     return f"(CAST(('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 16)) AS UBIGINT)::DOUBLE / 18446744073709551616.0)"
 

@@ -8,7 +8,7 @@ from centinela.operators import alerts as alert_ops
 from centinela.operators import cases as case_ops
 from centinela.operators import labs as lab_ops
 from centinela.plans.cases import CASE_WINDOW_DAYS, OPEN_CASES_INCREMENTAL_SQL
-from centinela.plans.duck import OPEN_LIST, clean_id, epi_week, epi_year
+from centinela.plans.duck import OPEN_LIST, clean_id, epi_week, epi_year, plain_text
 from centinela.schemas import NOTIFIED, SHARED_FIELDS
 from centinela.session import fresh_path
 from centinela.sources.tables import append_new, load, write_snapshot
@@ -110,6 +110,26 @@ def apply_case_updates(spark: SparkSession, root: str) -> DataFrame:
                           F.when(labs.isNull(), F.lit(None)).otherwise(F.size(labs)).cast("int").alias("n_labs"))
 
 
+def lab_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Days from sample to finished result per laboratory, disease and test, flagging slow laboratories."""
+    return lab_ops.turnaround(load(spark, root, "lab_samples"))
+
+
+def lab_policy_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """What five reconciliation policies would make of the open cases: statuses and alerts, before one is chosen."""
+    return lab_ops.compare_policies(load(spark, root, "case_store"), load(spark, root, "lab_results"))
+
+
+LAB_TURNAROUND_SQL = f"""
+WITH s AS (SELECT DISTINCT sample_id, {plain_text('laboratorio')} AS laboratorio, {plain_text('evento')} AS evento, {plain_text('test')} AS test,
+                  fecha_resultado - fecha_muestra AS dias FROM lab_samples
+           WHERE lower(trim(estado)) = 'finalizado' AND fecha_resultado >= fecha_muestra),
+     u AS (SELECT evento, test, quantile_cont(dias, 0.5) AS usual FROM s GROUP BY evento, test)
+SELECT laboratorio, s.evento, s.test, count(*) AS n, avg(dias) AS media, quantile_cont(dias, 0.5) AS mediana, quantile_cont(dias, 0.9) AS p90,
+       CAST(max(dias) AS INTEGER) AS maximo, quantile_cont(dias, 0.5) > 1.5 * any_value(usual) AS lento
+FROM s JOIN u ON s.evento IS NOT DISTINCT FROM u.evento AND s.test IS NOT DISTINCT FROM u.test GROUP BY laboratorio, s.evento, s.test"""
+
+
 def _lab_ctes(by_person: bool) -> str:
     key = "cedula_id" if by_person else "cedula_id, ek"
     join = "USING (cedula_id)" if by_person else "USING (cedula_id, ek)"

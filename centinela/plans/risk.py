@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from centinela.operators import model as mdl
 from centinela.operators import spatial
@@ -186,6 +187,39 @@ def train_risk_model(spark: SparkSession, root: str) -> DataFrame:
                                            F.lit(None).cast("double").alias("coefficient"), "metric", "value"))
 
 
+def altitude_model(grid: DataFrame, base: str) -> DataFrame:
+    """Fit presence on second-degree terms of position and altitude; (FID, is_test, p, clase, favourability) of every cell.
+
+    The ten coefficients are stored under `base`/model_terms, the measures of the
+    labelled test cells under `base`/metrics. A fit that does not converge raises
+    ConvergenceError and stores nothing. Cells without position or altitude have no score.
+    """
+    spark = grid.sparkSession
+    split = mdl.train_test_split(grid, SEED, TEST_SHARE)
+    complete = ~reduce(Column.__or__, (mdl.missing(F.col(c)) for c in mdl.SURFACE))
+    training = split.where(~F.col("is_test") & F.col(LABEL).isNotNull() & complete)
+    scales = mdl.scaling(training)
+    surface = lambda cells: mdl.trend_surface_terms(mdl.scaled(cells, scales)).join(
+        cells.select("FID", LABEL, "is_test", complete.alias("complete")), "FID")
+    coefs = dict(mdl.coefficient_rows(mdl.fit_logistic(surface(training), mdl.SURFACE_TERMS, LABEL), mdl.SURFACE_TERMS))
+    scored = mdl.score(surface(split), coefs, mdl.SURFACE_TERMS, inclusive=True)
+    scored = scored.withColumns({c: F.when(F.col("complete"), F.col(c)) for c in ("p", "clase")})
+
+    run_id, now = f"run-{uuid.uuid4().hex[:8]}", dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    spark.createDataFrame(list(mdl.unscaled_coefficients(coefs, scales).items()), "term string, coefficient double").select(
+        F.lit(run_id).alias("run_id"), F.lit("altitude_surface").alias("model"), "term", "coefficient",
+        F.lit(now).cast("timestamp_ntz").alias("trained_at")).write.parquet(f"{base}/model_terms")
+    tested = scored.where(F.col("is_test") & F.col("complete"))
+    mdl.with_metrics(mdl.confusion_counts(tested, LABEL)).withColumn("run_id", F.lit(run_id)).write.parquet(f"{base}/metrics")
+    balance = mdl.class_balance(grid, LABEL).first()
+    return mdl.favourability(scored, balance["n1"], balance["n0"]).select("FID", "is_test", "p", "clase", "favourability")
+
+
+def altitude_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Model job with altitude: fitted, tested and mapped as favourability for every cell."""
+    return altitude_model(_grid(spark, root), fresh_path(spark, "altitude_model"))
+
+
 def update_presence(spark: SparkSession, root: str) -> DataFrame:
     """Presence labels refreshed from confirmed dengue cases; the updated grid is written for the model job."""
     updated = spatial.update_presence(_grid(spark, root), load(spark, root, "case_store"), HALF_WIDTH)

@@ -113,3 +113,29 @@ def test_a_model_without_a_term_is_an_error(spark):
 
     with pytest.raises(ValueError, match="ycoord"):
         model.logit({"intercept": 0.0, "xcoord": 1.0}, ["xcoord", "ycoord"])
+
+
+def test_altitude_model_does_not_depend_on_the_unit_of_altitude(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from centinela.operators import model
+    from centinela.plans import risk
+
+    grid = spark.read.parquet(f"{data_dir}/sf0.001/grid_cells.parquet")
+    metres = {r.FID: r for r in risk.altitude_model(grid, f"{scratch}/metres").collect()}
+    other = {r.FID: r for r in risk.altitude_model(grid.withColumn("Alt_mean", F.col("Alt_mean") * 3.28 + 5000), f"{scratch}/feet").collect()}
+    assert len(metres) == grid.count()
+    for fid, row in metres.items():
+        assert (row.p is None) == (other[fid].p is None) == (row.clase is None)
+        assert row.p is None or abs(row.p - other[fid].p) < 1e-6 and row.clase == int(row.p >= 0.5)
+    # The stored coefficients of the plain terms give the same probabilities.
+    terms = {r.term: r.coefficient for r in spark.read.parquet(f"{scratch}/metres/model_terms").collect()}
+    assert len(terms) == 10
+    plain = model.trend_surface_terms(grid).dropna().withColumn("logit", model.logit(terms, model.SURFACE_TERMS)).withColumn(
+        "p", 1 / (1 + F.exp(-F.col("logit")))).collect()
+    assert plain and all(abs(r.p - metres[r.FID].p) < 1e-6 for r in plain)
+    measured = spark.read.parquet(f"{scratch}/metres/metrics").first()
+    assert measured.n == measured.tp + measured.fp + measured.tn + measured.fn > 0
+    apart = grid.withColumn("dengue_SA", (F.col("xcoord") > -56).cast("int"))
+    with pytest.raises(model.ConvergenceError):
+        risk.altitude_model(apart, f"{scratch}/apart")

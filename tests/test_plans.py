@@ -38,9 +38,10 @@ def test_a_large_risk_map_is_written_as_complete_collections(spark, data_dir, sc
     from centinela.operators import spatial
     from centinela.plans import risk
 
-    monkeypatch.setattr(spatial, "MAX_BROADCAST_CELLS", 10)
+    blocks = spatial.feature_collections
+    monkeypatch.setattr(spatial, "feature_collections", lambda cells, *size: blocks(cells, 100))
     monkeypatch.setattr(risk, "fresh_path", lambda spark, name: f"{scratch}/{name}")
-    rows = risk.risk_map_features(spark, data_dir).collect()
+    rows = risk.risk_map_features(spark, f"{data_dir}/sf0.001").collect()
     files = [json.load(open(path)) for path in glob.glob(f"{scratch}/risk_map/part-*")]
     assert {f["type"] for f in files} == {"FeatureCollection"}
     assert sorted(c["properties"]["FID"] for f in files for c in f["features"]) == sorted(r.FID for r in rows)
