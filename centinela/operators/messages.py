@@ -2,9 +2,8 @@
 
 A delivery of the raw stream is (topic, kpartition, koffset, ktimestamp,
 key, value) with a binary key (the notification_id as decimal text) and a
-binary UTF-8 JSON value. Payloads are parsed once with every declared field
-read as text, so one mistyped field (an age sent as 42.0) never voids the
-record; each field is then typed on its own.
+binary UTF-8 JSON value. One mistyped field (an age sent as 42.0) is NULL and
+never voids the record.
 """
 
 from __future__ import annotations
@@ -12,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
+from centinela.functions.json import is_one_object
 from centinela.operators.ranking import rank_in_buckets
 from centinela.schemas import DISEASE_TOPICS, SHARED_FIELDS, TOPIC_DISEASE, TOPIC_FIELDS, payload_schema, text_schema
 
 DELIVERY_KEY = ["topic", "kpartition", "koffset"]
-CORRUPT = "_corrupt_record"
 
 
 def _map_literal(mapping: dict[str, str]) -> Column:
@@ -35,28 +34,18 @@ def disease_of(topic: Column | str) -> Column:
 
 
 def typed(raw: Column, dtype: T.DataType) -> Column:
-    """Type one field given as JSON text: integers only from integer tokens, NULL otherwise."""
-    if isinstance(dtype, T.IntegerType):
-        return F.when(raw.rlike(r"^-?[0-9]{1,10}$"), raw.try_cast("int"))
-    if isinstance(dtype, T.StringType):
-        return raw
-    return raw.try_cast(dtype)
+    """Type one field read by `text_schema`; NULL where its text doesn't fit."""
+    return raw if isinstance(dtype, (T.StringType, T.IntegerType)) else raw.try_cast(dtype)
 
 
 def parse_payloads(messages: DataFrame, extra: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
     """Add `payload` (typed struct of every declared field), `is_object` and the key and value texts."""
     schema = payload_schema(None, extra)
     value_text = F.col("value").cast("string")
-    raw = F.from_json(value_text, text_schema(schema, CORRUPT),
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    trimmed = F.trim(value_text)
     with_raw = messages.withColumn("value_text", value_text).withColumn("key_text", F.col("key").cast("string")) \
-        .withColumn("_raw", raw)
-    is_object = (F.col("_raw").isNotNull() & F.col(f"_raw.{CORRUPT}").isNull()
-                 & trimmed.startswith("{") & trimmed.endswith("}"))
+        .withColumn("_raw", F.from_json(value_text, text_schema(schema))).withColumn("is_object", is_one_object(value_text))
     payload = F.struct(*[typed(F.col(f"_raw.{f.name}"), f.dataType).alias(f.name) for f in schema.fields])
-    return with_raw.withColumn("is_object", F.coalesce(is_object, F.lit(False))) \
-        .withColumn("payload", F.when(F.col("is_object"), payload)).drop("_raw")
+    return with_raw.withColumn("payload", F.when(F.col("is_object"), payload)).drop("_raw")
 
 
 def reject_reason() -> Column:

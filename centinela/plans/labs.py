@@ -17,6 +17,14 @@ from centinela.sources.tables import append_new, load, write_snapshot
 DEFAULT_AS_OF = "2024-09-30 00:00:00"
 
 
+def opened_rows(new_cases: DataFrame, notifs: DataFrame, like: DataFrame) -> DataFrame:
+    """New cases with the columns of the case table `like`, filled from the reports that opened them."""
+    payload = notifs.select("notification_id", *[n for n, _ in SHARED_FIELDS], "timestamp").dropDuplicates(["notification_id"])
+    return new_cases.select(F.col("case_id").alias("notification_id"), "AE", "SE").join(payload, "notification_id").select(
+        F.col("notification_id").alias("case_id"), *[n for n, _ in SHARED_FIELDS], "timestamp", F.lit(NOTIFIED).alias("estado"), "AE", "SE",
+        F.lit(None).cast(like.schema["resultados_laboratorio"].dataType).alias("resultados_laboratorio")).select(*like.columns)
+
+
 def case_snapshot(case_store: DataFrame, reconciled: DataFrame, worklist: DataFrame,
                   new_cases: DataFrame | None = None, notifs: DataFrame | None = None) -> DataFrame:
     """Cases with reconciled status and, for open cases with matched lab rows, their nested labs.
@@ -34,14 +42,7 @@ def case_snapshot(case_store: DataFrame, reconciled: DataFrame, worklist: DataFr
          F.when(replace_labs, F.col("_labs")).otherwise(F.col(c)).alias(c) if c == "resultados_laboratorio" else
          F.col(c)) for c in case_store.columns])
     if new_cases is not None and notifs is not None:
-        payload = notifs.select("notification_id", *[n for n, _ in SHARED_FIELDS], "timestamp") \
-            .dropDuplicates(["notification_id"])
-        fresh = new_cases.select(F.col("case_id").alias("notification_id"), "AE", "SE").join(
-            payload, "notification_id", "inner").select(
-            F.col("notification_id").alias("case_id"), *[n for n, _ in SHARED_FIELDS], "timestamp",
-            F.lit(NOTIFIED).alias("estado"), "AE", "SE",
-            F.lit(None).cast(case_store.schema["resultados_laboratorio"].dataType).alias("resultados_laboratorio"))
-        out = out.unionByName(fresh.select(*case_store.columns))
+        out = out.unionByName(opened_rows(new_cases, notifs, case_store))
     return out
 
 
@@ -89,10 +90,13 @@ def confirmed_case_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alert_ops.confirmed_case_alerts(load(spark, root, "case_store"), DEFAULT_AS_OF)
 
 
-def lab_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """All reconciliation alerts appended to one keyed alert table (keys already there are skipped)."""
+def lab_alerts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """All reconciliation alerts appended to the alert table at `table`; keys already there are skipped.
+
+    Without `table`, a new alert table is started.
+    """
     alerts = alert_ops.lab_alerts(load(spark, root, "case_store"), load(spark, root, "lab_results"), DEFAULT_AS_OF)
-    table = fresh_path(spark, "alerts")
+    table = table or fresh_path(spark, "alerts")
     append_new(spark, alerts, table, alert_ops.ALERT_KEY)
     return spark.read.parquet(table)
 

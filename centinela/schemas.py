@@ -71,16 +71,14 @@ def payload_schema(topic: str | None = None, extra: list[tuple[str, T.DataType]]
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-def text_schema(schema: T.StructType, corrupt: str | None = None) -> T.StructType:
-    """The same field names, every one read as text.
+def text_schema(schema: T.StructType) -> T.StructType:
+    """The same field names, every one but the integers read as text.
 
-    A text field accepts any JSON token, so a single type mismatch never
-    discards the whole record; fields are typed afterwards one by one.
+    A text field accepts any JSON token and is typed afterwards. An integer field
+    takes only JSON integers: quoted digits and 42.0 are none.
     """
-    fields = [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-    if corrupt:
-        fields.append(T.StructField(corrupt, T.StringType(), True))
-    return T.StructType(fields)
+    return T.StructType([T.StructField(f.name, f.dataType if isinstance(f.dataType, T.IntegerType) else T.StringType())
+                         for f in schema.fields])
 
 
 # Raw delivery of the message stream (Kafka-shaped: topic, partition, offset, time, key, value).
