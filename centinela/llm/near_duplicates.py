@@ -47,8 +47,8 @@ FEW, FEW_SKETCHES, FEW_PICKED = 20, 14, 2
 SIMILARITY = 0.8
 # Up to so many texts that share a sketch are compared in pairs.
 CROWD = 8
-# Shingles are counted in 2**COUNTER_BITS groups; the counts only order them.
-COUNTER_BITS = 16
+# Shingles are counted in 2**COUNTER_BITS groups, a table of fixed size; the counts only order them.
+COUNTER_BITS = 21
 # Hash functions are applied to so many values at once.
 BLOCK = 1 << 20
 
@@ -216,17 +216,15 @@ def _rare_pairs(crowded: DataFrame, texts: DataFrame, documents: DataFrame) -> D
 
     def count(batches):
         total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-        for batch in batches:
-            for sequence in batch.column("sequence"):
-                group = np.frombuffer(sequence.as_py(), "<u8") >> np.uint64(64 - COUNTER_BITS)
-                total += np.bincount(group.astype(np.int64), minlength=len(total))
+        for batch in slices(batches, "sequence"):
+            shingle = np.concatenate([np.frombuffer(s.as_py(), "<u8") for s in batch.column("sequence")])
+            total += np.bincount((shingle >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["group", "n"])
 
-    found = sequences.select("sequence").mapInArrow(count, "group int, n bigint").groupBy("group").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-    for group, n in found:
-        counts[group] = n
+    found = sequences.select("sequence").mapInArrow(count, "group int, n bigint").groupBy("group").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTER_BITS, dtype=np.int32)
+    counts[found["group"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
 
     def choose(batches):
         for batch in slices(batches, "sequence"):
