@@ -50,14 +50,14 @@ class LabPolicy:
 DEFAULT_POLICY = LabPolicy()
 
 
-def lab_key_columns(match: str) -> list[str]:
-    return ["cedula_id", "evento_key"] if match == BY_PERSON_AND_DISEASE else ["cedula_id"]
+def lab_key_columns(match: str | LabPolicy) -> list[str]:
+    return ["cedula_id", "evento_key"] if _as_policy(match).match == BY_PERSON_AND_DISEASE else ["cedula_id"]
 
 
-def order_columns(match: str) -> list[str]:
+def order_columns(match: str | LabPolicy) -> list[str]:
     """Lab columns that order matched rows, after fecha_muestra (NULL first)."""
     rest = ["estado", "test", "resultado"]
-    return rest if match == BY_PERSON_AND_DISEASE else ["evento"] + rest
+    return rest if _as_policy(match).match == BY_PERSON_AND_DISEASE else ["evento"] + rest
 
 
 def prepare_lab(lab: DataFrame) -> DataFrame:

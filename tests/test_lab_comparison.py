@@ -64,3 +64,8 @@ def test_turnaround_quantiles_and_slow_laboratories(spark):
         rows, "sample_id long, laboratorio string, evento string, test string, estado string, fecha_muestra date, fecha_resultado date")).collect()
     assert {(r.laboratorio, r.evento, r.n, r.media, r.mediana, round(r.p90, 9), r.maximo, r.lento) for r in found} == {
         ("norte", "dengue", 4, 4.0, 2.5, 7.9, 10, True), ("sur", "dengue", 6, 1.0, 1.0, 1.0, 1, False), (None, None, 1, 0.0, 0.0, 0.0, 0, False)}
+
+
+def test_a_policy_matches_on_its_own_key():
+    assert labs.lab_key_columns(labs.DEFAULT_POLICY) == labs.lab_key_columns(labs.BY_PERSON_AND_DISEASE) == ["cedula_id", "evento_key"]
+    assert labs.order_columns(labs.LabPolicy(match=labs.BY_PERSON)) == ["evento", "estado", "test", "resultado"]
