@@ -49,6 +49,8 @@ SIMILARITY = 0.8
 CROWD = 8
 # Shingles are counted in 2**COUNTER_BITS groups, a table of fixed size; the counts only order them.
 COUNTER_BITS = 21
+# Texts to read again are marked in a bitmap of so many bits (16 MB).
+MARKS = 1 << 27
 # Hash functions are applied to so many values at once.
 BLOCK = 1 << 20
 
@@ -145,18 +147,9 @@ def _sketches(batches):
                                          names=["digest", "doc_id", "n", "sketches"])
 
 
-def _sequences(batches):
-    for part in slices(batches):
-        hashes, counts = shingles(Texts(part.column("text")))
-        yield pa.RecordBatch.from_arrays(
-            [part.column("text_no"), pa.array([t.tobytes() for t in np.split(hashes, np.cumsum(counts)[:-1])], pa.binary())],
-            names=["text_no", "sequence"])
-
-
 def _verified(batches):
-    short = lambda sequence: (np.frombuffer(sequence, "<u8") >> np.uint64(32)).astype("<u4")
     for batch in slices(batches, "one"):
-        close = [similarity(short(x.as_py()), short(y.as_py())) >= SIMILARITY
+        close = [similarity(np.frombuffer(x.as_py(), "<u4"), np.frombuffer(y.as_py(), "<u4")) >= SIMILARITY
                  for x, y in zip(batch.column("one"), batch.column("two"))]
         yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
@@ -174,20 +167,43 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
         F.first("sketches").alias("sketches")).withColumn("text_no", F.monotonically_increasing_id()), "texts")
 
 
-def _sequences_of(needed: DataFrame, texts: DataFrame, documents: DataFrame, name: str) -> DataFrame:
-    """(text_no, sequence): the shingles in order of the texts in `needed` (text_no), from one copy each."""
+def _marked(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """`rows` (digest, doc_id, ...) without most of those that are not in `chosen` (_digest, _id).
+
+    A bitmap of fixed size tells them apart before whole texts are shuffled. The more
+    is chosen, the more others pass; the join that follows is exact.
+    """
+    place = lambda *key: F.pmod(F.xxhash64(*key), F.lit(MARKS))
+    marks = chosen.select(place("_digest", "_id").alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    placed = rows.withColumn("_place", place("digest", "doc_id"))
+    bit = F.expr("getbit(CAST(conv(hex(substring(_bits, CAST(bitmap_bit_position(_place) DIV 8 AS INT) + 1, 1)), 16, 10) AS BIGINT), "
+                 "CAST(bitmap_bit_position(_place) % 8 AS INT))")
+    return placed.join(F.broadcast(marks), F.bitmap_bucket_number("_place") == F.col("_block")).where(bit == 1).select(*rows.columns)
+
+
+def _sequences_of(needed: DataFrame, texts: DataFrame, documents: DataFrame, name: str, bits: int = 64) -> DataFrame:
+    """(text_no, sequence): the shingles in order of the texts in `needed` (text_no), from one copy each, cut to `bits` bits."""
+    def sequences(batches):
+        for part in slices(batches):
+            hashes, counts = shingles(Texts(part.column("text")))
+            cut = (hashes >> np.uint64(64 - bits)).astype(f"<u{bits // 8}")
+            yield pa.RecordBatch.from_arrays(
+                [part.column("text_no"), pa.array([t.tobytes() for t in np.split(cut, np.cumsum(counts)[:-1])], pa.binary())],
+                names=["text_no", "sequence"])
+
     chosen = texts.join(needed, "text_no", "left_semi").select("text_no", F.col("digest").alias("_digest"), F.col("doc_id").alias("_id"))
     chosen = _written(chosen, f"{name}-needed")
-    named = documents.withColumn("digest", _digest())
+    named = _marked(documents.withColumn("digest", _digest()), chosen)
     found = named.join(chosen, (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    return _written(found.select("text_no", "text").mapInArrow(_sequences, "text_no bigint, sequence binary").groupBy("text_no").agg(
+    return _written(found.select("text_no", "text").mapInArrow(sequences, "text_no bigint, sequence binary").groupBy("text_no").agg(
         F.max("sequence").alias("sequence")), f"{name}-sequences")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, documents: DataFrame, name: str) -> DataFrame:
     """Those of `pairs` (a, b) whose texts align; only texts in a pair are read again."""
     pairs = _written(pairs.distinct(), f"{name}-pairs")
-    sequences = _sequences_of(pairs.select(F.explode(F.array("a", "b")).alias("text_no")).distinct(), texts, documents, name)
+    sequences = _sequences_of(pairs.select(F.explode(F.array("a", "b")).alias("text_no")).distinct(), texts, documents, name, 32)
     both = (pairs.join(sequences.toDF("a", "one"), "a").join(sequences.toDF("b", "two"), "b"))
     return _written(both.mapInArrow(_verified, "a bigint, b bigint"), f"{name}-links")
 

@@ -304,3 +304,10 @@ def test_hosts_below_a_public_suffix_are_strangers(spark):
     pages = [(1, "http://a.co.uk/", ""), (2, "http://b.co.uk/", ""), (3, "http://x.a.co.uk/", "")]
     links = url_filter.host_links(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert {tuple(r) for r in links.collect()} == {("x.a.co.uk", "a.co.uk"), ("a.co.uk", "x.a.co.uk")}
+
+
+def test_marked_texts_pass_and_most_others_do_not(spark):
+    rows = spark.range(20000).selectExpr("unhex(md5(cast(id AS string))) AS digest", "if(id = 7, NULL, id) AS doc_id", "cast(id AS string) AS text")
+    chosen = rows.where("text % 10 = 7").selectExpr("digest AS _digest", "doc_id AS _id")
+    kept = {int(r.text) for r in near_duplicates._marked(rows, chosen).collect()}
+    assert kept >= set(range(7, 20000, 10)) and len(kept) < 2010
