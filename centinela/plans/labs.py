@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from centinela.operators import alerts as alert_ops
 from centinela.operators import cases as case_ops
 from centinela.operators import labs as lab_ops
+from centinela.operators import samples as sample_ops
 from centinela.plans.cases import CASE_WINDOW_DAYS, OPEN_CASES_INCREMENTAL_SQL
-from centinela.plans.duck import OPEN_LIST, clean_id, epi_week, epi_year, plain_text
+from centinela.plans.duck import OPEN_LIST, clean_id, epi_week, epi_year, plain_text, ymd
 from centinela.schemas import NOTIFIED, SHARED_FIELDS
 from centinela.session import fresh_path
 from centinela.sources.tables import append_new, load, write_snapshot
 
 # Alert time used by the jobs when none is given.
 DEFAULT_AS_OF = "2024-09-30 00:00:00"
+BACKLOG_DAY = dt.date(2024, 8, 31)
 
 
 def opened_rows(new_cases: DataFrame, notifs: DataFrame, like: DataFrame) -> DataFrame:
@@ -124,6 +128,34 @@ def lab_policy_comparison(spark: SparkSession, root: str) -> DataFrame:
     return lab_ops.compare_policies(load(spark, root, "case_store"), load(spark, root, "lab_results"))
 
 
+def samples_to_cases(spark: SparkSession, root: str) -> DataFrame:
+    """The illness each sample was taken for, so that an old test can't settle a new case of the same person."""
+    return sample_ops.samples_to_cases(load(spark, root, "lab_samples"), load(spark, root, "case_store"))
+
+
+def lab_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Samples waiting for a result at each week's end per laboratory, to see where tests pile up or get lost."""
+    return sample_ops.backlog(load(spark, root, "lab_samples"), BACKLOG_DAY)
+
+
+SAMPLES_TO_CASES_SQL = f"""
+WITH s AS (SELECT DISTINCT sample_id, nullif({clean_id('cedula')}, 11111111) AS p, lower(trim(evento)) AS e, fecha_muestra AS f FROM lab_samples),
+     c AS (SELECT case_id, {clean_id('cedula')} AS p, lower(trim(evento)) AS e, {ymd('fecha_inicio_sintomas')} AS o FROM case_store),
+     m AS (SELECT sample_id, s.p, f, case_id, f - o AS dias,
+                  row_number() OVER (PARTITION BY sample_id ORDER BY abs(f - o), o, case_id) AS r
+           FROM s LEFT JOIN c ON s.p = c.p AND s.e = c.e AND abs(f - o) <= 30)
+SELECT sample_id, case_id, CAST(dias AS INTEGER) AS dias,
+       CASE WHEN case_id IS NOT NULL THEN NULL WHEN p IS NULL THEN 'sin_id' WHEN f IS NULL THEN 'sin_fecha' ELSE 'sin_caso' END AS motivo
+FROM m WHERE r = 1"""
+
+LAB_BACKLOG_SQL = f"""
+WITH s AS (SELECT DISTINCT sample_id, {plain_text('laboratorio')} AS laboratorio, lower(trim(estado)) AS estado, fecha_muestra, fecha_resultado FROM lab_samples),
+     t AS (SELECT CAST(unnest(generate_series((SELECT min(fecha_muestra) FROM s), DATE '2024-08-31', INTERVAL 1 DAY)) AS DATE) AS sabado)
+SELECT laboratorio, sabado, count(*) AS pendientes, avg(sabado - fecha_muestra) AS espera_media,
+       CAST(max(sabado - fecha_muestra) AS INTEGER) AS espera_maxima
+FROM t JOIN s ON fecha_muestra <= sabado AND (fecha_resultado > sabado OR fecha_resultado IS NULL AND estado IS DISTINCT FROM 'finalizado')
+WHERE dayofweek(sabado) = 6 GROUP BY laboratorio, sabado"""
+
 LAB_TURNAROUND_SQL = f"""
 WITH s AS (SELECT DISTINCT sample_id, {plain_text('laboratorio')} AS laboratorio, {plain_text('evento')} AS evento, {plain_text('test')} AS test,
                   fecha_resultado - fecha_muestra AS dias FROM lab_samples

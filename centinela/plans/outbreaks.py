@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from centinela.functions.text import plain_text
-from centinela.operators import clusters, nowcast, people
+from centinela.operators import clusters, nowcast, open_data, people, signals
 from centinela.plans.duck import clean_id, plain_text as plain_text_sql, ymd
 from centinela.schemas import CONFIRMED
+from centinela.session import fresh_path
 from centinela.sources.tables import load
 
+LOG = logging.getLogger(__name__)
 NOWCAST_DAY = dt.date(2024, 8, 31)
+# Weeks since that of 1970-01-04: those that start on 2023-12-31 and 2024-12-22.
+SIGNAL_WEEKS = (2817, 2868)
 
 
 def case_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +47,34 @@ def incidence_rate(spark: SparkSession, root: str) -> DataFrame:
         "departamento", "evento", "AE", "SE", "casos", "poblacion", (F.lit(100000.0) * F.col("casos") / F.col("poblacion")).alias("tasa"))
 
 
+def outbreak_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks of 2024 in which a department has more cases of a disease than the same season of five earlier years explains."""
+    return signals.outbreak_signals(load(spark, root, "case_store"), *SIGNAL_WEEKS)
+
+
+def open_data_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed cases as open data in groups of at least five; logs how many cases had to be withheld."""
+    path = fresh_path(spark, "open-data-levels")
+    open_data.publication_levels(load(spark, root, "case_store")).write.parquet(path)
+    levels = spark.read.parquet(path)
+    withheld = levels.where("nivel IS NULL").agg(F.coalesce(F.sum("casos"), F.lit(0))).first()[0]
+    LOG.warning("open data: %d confirmed cases withheld", withheld)
+    return open_data.published_groups(levels)
+
+
+OUTBREAK_SIGNALS_SQL = f"""
+WITH c AS (SELECT {plain_text_sql('departamento')} AS d, evento, ({ymd('fecha_inicio_sintomas')} - DATE '1970-01-04' + 70000) // 7 - 10000 AS w
+           FROM case_store WHERE estado = 'confirmado' AND evento IS NOT NULL),
+     n AS (SELECT d, evento, w, count(*) AS n FROM c WHERE w IS NOT NULL GROUP BY ALL),
+     b AS (SELECT d, evento, w, n, k, o FROM n, range(1, 6) a(k), range(-1, 2) s(o) WHERE w BETWEEN 2817 AND 2868),
+     e AS (SELECT b.d, b.evento, b.w, any_value(b.n) AS n, avg(coalesce(p.n, 0)) AS m, stddev_samp(coalesce(p.n, 0)) AS s
+           FROM b LEFT JOIN n p ON p.d IS NOT DISTINCT FROM b.d AND p.evento = b.evento AND p.w = b.w - 52 * k - o GROUP BY b.d, b.evento, b.w),
+     a AS (SELECT *, n >= 3 AND n > m + 1.96 * s AS alarma FROM e)
+SELECT d AS departamento, evento, DATE '1970-01-04' + CAST(w * 7 AS INTEGER) AS semana, n AS casos, m AS esperado, m + 1.96 * s AS limite, alarma,
+       CASE WHEN alarma THEN (SELECT min(g) FROM range(1, 54) r(g) WHERE NOT EXISTS (
+           SELECT 1 FROM a x WHERE x.alarma AND x.d IS NOT DISTINCT FROM a.d AND x.evento = a.evento AND x.w = a.w - g)) ELSE 0 END AS racha
+FROM a"""
+
 INCIDENCE_RATE_SQL = f"""
 WITH c AS (SELECT {plain_text_sql('departamento')} AS d, evento, AE, SE, count(*) AS casos FROM case_store
            WHERE estado = 'confirmado' AND evento IS NOT NULL AND AE IS NOT NULL AND SE IS NOT NULL GROUP BY ALL),
