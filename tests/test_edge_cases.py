@@ -466,3 +466,27 @@ def test_result_alerts_number_tied_rows_like_a_plain_sort(spark):
                       if r[3].strip().lower() == "finalizado" and r[5] is not None
                       and r[5].strip().lower() in ("positivo", "indeterminado"))
     assert got == expected and len(got) == 2 * 10
+
+
+def test_alerts_of_one_person_id_come_from_many_tasks(spark):
+    """A made-up ID shared by all cases: every case gets each result, and no task holds most of them."""
+    from pyspark.sql import functions as F
+
+    from centinela.operators import alerts
+
+    cases = spark.range(3000).selectExpr("id AS case_id", "'11111111' AS cedula", "'Dengue' AS evento", "'notificado' AS estado")
+    lab = spark.range(8).selectExpr("'1.111.111-1' AS cedula", "'Dengue' AS evento", "'PCR' AS test", "'finalizado' AS estado",
+                                    "if(id < 5, 'positivo', 'indeterminado') AS resultado", "DATE'2024-01-01' AS fecha_muestra")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = alerts.result_alert_rows(cases, lab)
+        per_task = [r["n"] for r in found.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+        distinct = found.select("case_id", "lab_seq").distinct().count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(per_task) == distinct == 24000
+    assert max(per_task) <= 24000 / 3

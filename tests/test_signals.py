@@ -40,6 +40,7 @@ def test_open_data_matches_case_by_case_publication(spark):
     bands = {None: None, -1: None, 0: "0-4", 14: "5-14", 64: "55-64", 65: "65+", 200: "65+"}
     rows = [(rng.choice(["Dengue", "Dengue", None]), rng.choice([2023, 2024, 2024, None]), rng.choice(["Salto", "Artigas", None]), int(rng.triangular(1, 12, 1)),
              rng.choice(list(bands)), rng.choice(["F", "M", None])) for _ in range(700)] + [("Raro", 2020, "Salto", 1, 0, "F")] * 4
+    rows += [("Dengue", 2024, "Salto", 1, 14, "M")] * 6
     table = spark.createDataFrame([(e, a, d and f" {d.upper()}", s, age, x and f" {x.lower()}", "confirmado") for e, a, d, s, age, x in rows],
                                   "evento string, AE int, departamento string, SE int, edad int, sexo string, estado string")
     levels = open_data.publication_levels(table)
