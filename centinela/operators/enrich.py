@@ -8,7 +8,7 @@ from centinela.functions.hashing import seeded_hash, seeded_uniform
 from centinela.functions.ids import clean_id
 from centinela.functions.text import full_address, normalize_text, street_with_door
 from centinela.operators.notifications import one_per_notification
-from centinela.operators.ranking import rank_in_buckets
+from centinela.operators.ranking import number_rows
 from centinela.schemas import ADDRESS_COLUMNS
 
 
@@ -101,15 +101,13 @@ MAX_BROADCAST_DRAWS = 1_000_000
 def sample_with_replacement(addresses: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """n reproducible draws with replacement: draw i takes row floor(u_i m) of the sorted register.
 
-    Rows are numbered in a distributed way (ranked per street, offset by
-    earlier streets); draws are a range joined on the row number.
+    Draws are a range joined on the row number.
     """
-    spark = addresses.sparkSession
     order = [F.col(c).asc_nulls_first() for c in ADDRESS_COLUMNS]
-    numbered = rank_in_buckets(addresses.select(*ADDRESS_COLUMNS), [], F.col("nombre_via"), order, name="_row")
-    m = addresses.count()
-    draws = spark.range(n).select(F.col("id").cast("int").alias("draw"),
-                                  (F.floor(seeded_uniform(seed, F.col("id")) * m) + 1).cast("int").alias("_row"))
+    numbered = number_rows(addresses.select(*ADDRESS_COLUMNS), order, "_row")
+    m = numbered.count()
+    draws = addresses.sparkSession.range(n).select(F.col("id").cast("int").alias("draw"),
+                                                   F.floor(seeded_uniform(seed, F.col("id")) * m).alias("_row"))
     if n <= MAX_BROADCAST_DRAWS:
         draws = F.broadcast(draws)
     return draws.join(numbered, "_row", "inner").select("draw", *ADDRESS_COLUMNS)

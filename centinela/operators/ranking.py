@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from centinela.session import fresh_path
+
 
 def rank_in_buckets(df: DataFrame, group: list[str], bucket: Column, order: list[Column],
                     name: str = "rank", bucket_desc: bool = False) -> DataFrame:
@@ -31,7 +33,27 @@ def rank_in_buckets(df: DataFrame, group: list[str], bucket: Column, order: list
     cond = [F.col(g).eqNullSafe(F.col(f"_g_{i}")) for i, g in enumerate(group)]
     cond.append(F.col("_bucket").eqNullSafe(F.col("_g_bucket")))
     joined = ranked.join(offsets, cond, "inner")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_r")).cast("int").alias(name))
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_r")).alias(name))
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "row") -> DataFrame:
+    """Add the position `name` (0, 1, ...) of each row of the whole table in `order`.
+
+    The sorted table is written once with each row's task and place in it; only the
+    row count of each task reaches the driver. Equal rows are dealt over tasks, too.
+    """
+    path = fresh_path(df.sparkSession, "numbered")
+    df.withColumn("_tie", F.rand(0)).orderBy(*order, "_tie").select(
+        *df.columns, F.monotonically_increasing_id().alias("_id")).write.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    task = F.shiftright("_id", 33)
+    counts = dict(written.groupBy(task).count().collect())
+    before, total = [], 0
+    for t in range(max(counts, default=0) + 1):
+        before.append(total)
+        total += counts.get(t, 0)
+    offset = F.element_at(F.array(*[F.lit(b).cast("bigint") for b in before]), task.cast("int") + 1)
+    return written.select(*df.columns, (offset + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).alias(name))
 
 
 def bucketed_running_sum(df: DataFrame, group: list[str], order_col: str, value_cols: list[str],

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from centinela.functions.geo import mercator_rings, ring_centroid
 from centinela.schemas import CONFIRMED
 
-# Grid layers up to this many cells are broadcast to the point scan.
+# Grid layers up to this many cells, copies for several buckets counted, are broadcast to the point scan.
 MAX_BROADCAST_CELLS = 2_000_000
 # So many cell IDs share one map document, which one task puts together.
 COLLECTION_CELLS = 50_000
@@ -45,7 +45,7 @@ def cells_with_points(grid: DataFrame, points: DataFrame, half: float = 0.25,
     pts = points.select(*group, "longitud", "latitud",
                         F.floor(F.col("longitud") / width).cast("bigint").alias("bx"),
                         F.floor(F.col("latitud") / width).cast("bigint").alias("by"))
-    if grid.count() <= MAX_BROADCAST_CELLS:
+    if cells.count() <= MAX_BROADCAST_CELLS:
         cells = F.broadcast(cells)
     joined = pts.join(cells, ["bx", "by"], "inner").where(
         (F.abs(F.col("longitud") - F.col("xcoord")) <= half) & (F.abs(F.col("latitud") - F.col("ycoord")) <= half))

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from centinela.functions.text import plain_text
-from centinela.operators import clusters, nowcast, open_data, people, signals
+from centinela.operators import clusters, forecast, nowcast, open_data, people, signals
 from centinela.plans.duck import clean_id, plain_text as plain_text_sql, ymd
 from centinela.schemas import CONFIRMED
 from centinela.session import fresh_path
@@ -62,6 +62,16 @@ def open_data_extract(spark: SparkSession, root: str) -> DataFrame:
     return open_data.published_groups(levels)
 
 
+def case_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Reports expected in the next four weeks, and how the forecasts of the past year turned out; logs their mean errors."""
+    path = fresh_path(spark, "forecasts")
+    forecast.forecast(load(spark, root, "notif_store"), (NOWCAST_DAY - dt.date(1970, 1, 4)).days // 7).write.parquet(path)
+    forecasts = spark.read.parquet(path)
+    for row in forecast.forecast_errors(forecasts).orderBy("evento", "horizonte").collect():
+        LOG.warning("forecast of %s, %d weeks ahead: mean absolute error %.2f", row.evento, row.horizonte, row.error)
+    return forecasts
+
+
 OUTBREAK_SIGNALS_SQL = f"""
 WITH c AS (SELECT {plain_text_sql('departamento')} AS d, evento, ({ymd('fecha_inicio_sintomas')} - DATE '1970-01-04' + 70000) // 7 - 10000 AS w
            FROM case_store WHERE estado = 'confirmado' AND evento IS NOT NULL),

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from centinela.operators import model as mdl
-from centinela.operators import spatial
+from centinela.operators import localities, spatial
 from centinela.plans.duck import uniform
 from centinela.schemas import COVARIATES
 from centinela.session import fresh_path
@@ -96,6 +96,12 @@ def risk_classes(spark: SparkSession, root: str) -> DataFrame:
     return mdl.risk_classes(_favourability(spark, root)).select("FID", "v", "clase_riesgo")
 
 
+def risk_by_locality(spark: SparkSession, root: str) -> DataFrame:
+    """Registered addresses of each locality in high, medium and low risk cells, to plan visits."""
+    risk = mdl.risk_classes(_favourability(spark, root)).select("FID", "geometry", "clase_riesgo")
+    return localities.risk_by_locality(load(spark, root, "addresses"), risk)
+
+
 def risk_map_features(spark: SparkSession, root: str) -> DataFrame:
     """One GeoJSON feature per cell; the layer is also written as GeoJSON files.
 
