@@ -490,3 +490,45 @@ def test_alerts_of_one_person_id_come_from_many_tasks(spark):
             spark.conf.set(name, value)
     assert sum(per_task) == distinct == 24000
     assert max(per_task) <= 24000 / 3
+
+
+def shared_id_tables(spark):
+    """A made-up ID shared by 3000 open cases and 8 lab rows."""
+    cases = spark.range(3000).selectExpr(
+        "id AS case_id", "'11111111' AS cedula", "'Dengue' AS evento", "'notificado' AS estado",
+        "CAST(NULL AS array<struct<fecha_muestra:date,estado:string,test:string,resultado:string>>) AS resultados_laboratorio")
+    lab = spark.range(8).selectExpr("'1.111.111-1' AS cedula", "'Dengue' AS evento", "'PCR' AS test", "'finalizado' AS estado",
+                                    "if(id < 5, 'positivo', 'negativo') AS resultado", "DATE'2024-01-01' AS fecha_muestra")
+    return cases, lab
+
+
+def test_case_snapshot_nests_lab_rows_after_all_joins(spark):
+    """Long lab histories neither pass through a shuffle once per case nor through a broadcast."""
+    from centinela.operators import labs
+    from centinela.plans.labs import case_snapshot
+
+    cases, lab = shared_id_tables(spark)
+    snapshot = case_snapshot(cases, labs.reconcile(cases, lab), lab)
+    plan = snapshot._jdf.queryExecution().optimizedPlan().toString()
+    assert "flatten(" in plan.split("Join", 1)[0] and "flatten(" not in plan.split("Join", 1)[1]
+    sizes = snapshot.selectExpr("estado", "size(resultados_laboratorio) AS n").groupBy("estado", "n").count().collect()
+    assert [tuple(r) for r in sizes] == [("confirmado", 8, 3000)]
+
+
+def test_worklist_of_one_person_id_comes_from_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from centinela.operators import labs
+
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        nested = labs.worklist(*shared_id_tables(spark))
+        per_task = [tuple(r) for r in nested.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)), F.sum(F.size("labs"))).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r[1] for r in per_task) == 3000 and sum(r[2] for r in per_task) == 24000
+    assert max(r[2] for r in per_task) <= 24000 / 3
