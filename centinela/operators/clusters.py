@@ -5,7 +5,8 @@ corners are no further apart than the distance sought, nodes need no comparison:
 days that follow each other closely enough belong together, so a crowded place
 becomes one group per wave. Only nodes of different groups are compared, in larger
 cubes of space and time; each node is copied to those that its surroundings reach.
-Chains of any length are then joined by connected components.
+Chains of any length are then joined by connected components. Places and links compress
+into small files, so the joins ask for a merge: a broadcast would send all of them through the driver.
 """
 
 from __future__ import annotations
@@ -36,11 +37,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _written(both.groupBy("a").agg(F.least("a", F.min("b")).alias("component")).withColumnRenamed("a", "node"), "components")
     changed = True
     while changed:
-        offered = both.join(state, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("offered"))
-        lowered = state.join(offered, F.col("node") == F.col("a")).select(
+        offered = both.join(state.hint("merge"), F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("offered"))
+        lowered = state.join(offered.hint("merge"), F.col("node") == F.col("a")).select(
             "node", F.col("component").alias("before"), F.least("component", "offered").alias("via"))
         further = state.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
-        after = _written(lowered.join(further, "via").select("node", "before", F.least("via", "beyond").alias("component")), "components")
+        after = _written(lowered.join(further.hint("merge"), "via").select("node", "before", F.least("via", "beyond").alias("component")), "components")
         changed = not after.where("before != component").isEmpty()
         state = after.select("node", "component")
     return state
@@ -88,10 +89,10 @@ def case_clusters(cases: DataFrame, km: float = 1.0, days: int = 14, least: int
     around = around.withColumn("ct", _reach(F.col("day"), days, span))
     chord = F.sqrt(sum((F.col(a) - F.col(f"{a}_2")) ** 2 for a in AXES))
     near = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0))) <= km
-    links = around.join(here, ["evento", *(f"c{a}" for a in AXES), "ct"]).where(
+    links = around.join(here.hint("merge"), ["evento", *(f"c{a}" for a in AXES), "ct"]).where(
         (F.col("group") < F.col("group_2")) & (F.abs(F.col("day") - F.col("day_2")) <= days) & near)
     joined = connected_components(links.select(F.col("group").alias("a"), F.col("group_2").alias("b")).distinct())
-    placed = grouped.join(joined.toDF("group", "component"), "group", "left")
+    placed = grouped.join(joined.toDF("group", "component").hint("merge"), "group", "left")
     weighted = lambda c: (F.sum(F.col(c) * F.col("casos")) / F.sum("casos")).alias(c)
     date = lambda f, name: F.date_from_unix_date(f("day")).alias(name)
     return placed.groupBy("evento", F.coalesce("component", "group").alias("cluster")).agg(

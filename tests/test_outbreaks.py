@@ -86,3 +86,14 @@ def test_nowcast_of_a_small_triangle(spark):
     assert len(found) == 24 and found["Dengue", sunday(3)] == (6, 6.0) and found["Dengue", sunday(2)] == (9, 9.0)
     assert found["Dengue", sunday(0)][0] == 5 and math.isclose(found["Dengue", sunday(0)][1], 5 * 12 / 10 * 15 / 12)
     assert found["Dengue", sunday(1)] == (0, 0.0) and found["Zika", sunday(0)] == (1, 1.0)
+
+
+def test_clusters_send_no_places_through_the_driver(spark):
+    from centinela.operators.clusters import case_clusters
+
+    cases = spark.range(4).selectExpr("id AS case_id", "'Dengue' AS evento", "'confirmado' AS estado", "-34.9 + id * 0.005 AS latitud",
+                                      "-56.1D AS longitud", "'2024-03-01' AS fecha_inicio_sintomas").selectExpr(
+        "case_id", "evento", "estado", "CAST(latitud AS double) AS latitud", "longitud", "fecha_inicio_sintomas")
+    found = case_clusters(cases)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r["foco"], r["casos"]) for r in found.collect()] == [(0, 4)]
