@@ -532,3 +532,14 @@ def test_worklist_of_one_person_id_comes_from_many_tasks(spark):
             spark.conf.set(name, value)
     assert sum(r[1] for r in per_task) == 3000 and sum(r[2] for r in per_task) == 24000
     assert max(r[2] for r in per_task) <= 24000 / 3
+
+
+def test_case_snapshot_by_person_nests_lab_rows_of_every_disease(spark):
+    from centinela.operators import labs
+    from centinela.plans.labs import case_snapshot
+
+    cases, lab = shared_id_tables(spark)
+    lab = lab.union(lab.selectExpr("cedula", "'Leptospirosis'", "test", "estado", "resultado", "fecha_muestra"))
+    snapshot = case_snapshot(cases, labs.reconcile(cases, lab, labs.BY_PERSON), lab, labs.BY_PERSON)
+    assert "flatten(" not in snapshot._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1]
+    assert [r["n"] for r in snapshot.selectExpr("size(resultados_laboratorio) AS n").distinct().collect()] == [16]
