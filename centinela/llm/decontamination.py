@@ -26,6 +26,7 @@ WINDOW = 10
 MIN_LITERALS = 5
 # Benchmark windows are broadcast in parts of at most so many rows, each part joined with all documents.
 PART_ROWS = 500_000
+BINS = 1 << 16
 # Between words: anything but letters, digits, and the points and commas within a number.
 GAP = r"(?:[^\p{L}\p{N}.,]|[.,](?!\p{N}))++"
 UNITS = ("km", "m", "cm", "mm", "kg", "g", "mg", "l", "ml", "miles", "mile", "inches", "feet", "hours", "hour", "minutes",
@@ -69,19 +70,25 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """(key, doc_id, item_id, n_windows): windows that each document shares with each benchmark item.
 
-    `key` tells apart rows that share a doc_id. All documents are read once
-    without a shuffle; only those with a pair of words from the benchmark are
-    read again.
+    `key` tells apart rows that share a doc_id. The documents are read once and
+    never shuffled: where one has a pair of words from the benchmark, only the
+    words around that pair are kept, enough for every window that holds it.
     """
     spark = documents.sparkSession
     path = fresh_path(spark, "benchmark-windows")
     benchmark_windows(benchmark, window).write.parquet(path)
     wanted = spark.read.parquet(path)
     parts = wanted.count() // PART_ROWS + 1
+    # Most pairs of a text are in no benchmark: the remainders of the wanted hashes, a bounded list, tell so before any words are cut out.
+    bins = ", ".join(str(r[0]) for r in wanted.select(F.pmod("pair", F.lit(BINS))).distinct().collect()) or "NULL"
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", _words("text").alias("t"))
-    pairs = keyed.select("key", F.posexplode(F.expr(
-        """CASE WHEN size(t) > 1 THEN transform(sequence(0, size(t) - 2), i -> xxhash64(lower(t[i]), lower(t[i + 1])))
-           ELSE transform(t, w -> xxhash64(lower(w))) END""")).alias("pos", "pair"))
+    pairs = keyed.select("key", "doc_id", F.inline(F.expr(f"""
+        filter(transform(CASE WHEN size(t) > 1 THEN transform(sequence(0, size(t) - 2), i -> xxhash64(lower(t[i]), lower(t[i + 1])))
+                              ELSE transform(t, w -> xxhash64(lower(w))) END,
+                         (pair, pos) -> CASE WHEN pmod(pair, {BINS}L) IN ({bins}) THEN struct(
+                             pair, pos, greatest(pos - {window - 1}, 0) AS first,
+                             slice(t, greatest(pos - {window - 1}, 0) + 1, least(pos, {window - 1}) + {window}) AS around) END),
+               hit -> hit IS NOT NULL)""")))
     found = None
     for part in range(parts):
         some = wanted.select("pair").distinct().where(F.pmod("pair", F.lit(parts)) == part)
@@ -89,17 +96,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         found = hits if found is None else found.union(hits)
     path = fresh_path(spark, "benchmark-pairs")
     found.write.parquet(path)
-    found = spark.read.parquet(path).distinct()
 
     start = F.col("pos") - F.col("place")
-    # The list of documents with such a pair has a file's known size: if small, it goes to all tasks and no other text is shuffled.
-    path = fresh_path(spark, "benchmark-suspects")
-    found.select(F.col("key").alias("suspect")).distinct().write.parquet(path)
-    suspects = keyed.join(spark.read.parquet(path), F.col("key") == F.col("suspect"), "left_semi")
-    inside = found.join(wanted, "pair").where(start >= 0).join(suspects, "key").where(
-        start + F.col("length") <= F.size("t")).select(
+    inside = spark.read.parquet(path).join(wanted, "pair").where(
+        (start >= 0) & (start - F.col("first") + F.col("length") <= F.size("around"))).select(
         "key", "doc_id", "item_id", "exact", "template", "item_words", start.alias("start"),
-        F.slice("t", F.greatest(start + 1, F.lit(1)), F.col("length")).alias("words"))
+        F.slice("around", F.greatest(start - F.col("first") + 1, F.lit(1)), F.col("length")).alias("words"))
     form = F.when(F.col("exact"), F.transform("words", F.lower)).otherwise(_template(F.col("words")))
     equal = inside.where(form == F.col("template"))
     slots = F.filter(F.arrays_zip("template", "item_words", "words"), lambda s: s["template"].isin("#", "%", "@"))

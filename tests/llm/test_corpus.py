@@ -186,6 +186,17 @@ def test_leaks_of_items_with_few_ordinary_words(spark):
     assert {(r.doc_id, r.item_id, r.n_windows) for r in found} == {(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 4, 2)}
 
 
+def test_leaks_are_found_in_one_pass_over_the_documents(spark, scratch):
+    question = "Anna has 12 apples and gives 5 of them to Bob who then eats them all"
+    before, after = " ".join(words(1, 40)), " ".join(words(2, 40))
+    texts = [f"{before} {question} {after}", f"{question} {after}", f"{before} {question}", f"{before} {after}"]
+    documents(spark, texts).write.parquet(f"{scratch}/documents")
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = decontamination.find_leaks(spark.read.parquet(f"{scratch}/documents"), benchmark)
+    assert not [f for f in found.inputFiles() if scratch in f]
+    assert {(r.doc_id, r.n_windows) for r in found.collect()} == {(0, 7), (1, 7), (2, 7)}
+
+
 def test_url_rules_and_reputation(spark):
     rules = (url_filter.UrlRule("com", "/", "allow"), url_filter.UrlRule("bad.org", "/", "block"),
              url_filter.UrlRule("a.com", "/x/", "block"))
