@@ -515,6 +515,16 @@ def test_case_snapshot_nests_lab_rows_after_all_joins(spark):
     assert [tuple(r) for r in sizes] == [("confirmado", 8, 3000)]
 
 
+@pytest.mark.parametrize("match", ["person_disease", "person"])
+def test_lab_histories_are_never_broadcast(spark, match):
+    """One long history and many parts of cases: the history is the smaller side, but both joins with it are merge joins."""
+    from centinela.operators import labs
+
+    plan = labs.worklist(*shared_id_tables(spark), match)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line or "Join LeftOuter" in line]
+    assert len(joins) == 2 and all("strategy=merge" in line for line in joins)
+
+
 def test_worklist_of_one_person_id_comes_from_many_tasks(spark):
     from pyspark.sql import functions as F
 
