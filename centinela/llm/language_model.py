@@ -21,11 +21,13 @@ all others are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from centinela.llm.texts import Texts, buckets, mix, slices
 from centinela.session import fresh_path
@@ -100,7 +102,29 @@ def choices(found: Tokens, odds: np.ndarray, weights: np.ndarray) -> Iterator[tu
         yield level, at, side, plain * side, (plain + sum(weights[u] for u in used)) * side, used
 
 
-def fit_weights(texts: DataFrame, odds: np.ndarray, damping: float = 0.5) -> np.ndarray:
+def _pack(sums: np.ndarray) -> bytes:
+    """32-bit floats rounded to 16 bits, upper bytes before lower ones, compressed."""
+    # The upper half of a 32-bit float has its sign, exponent and seven more bits, enough for a step.
+    short = ((sums.view(np.uint32) + np.uint32(0x8000)) >> np.uint32(16)).astype(">u2")
+    return pa.compress(short.reshape(-1, 1).view(np.uint8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    halves = np.frombuffer(pa.decompress(packed, 2 * size, codec="zstd"), np.uint8).reshape(2, -1).astype(np.uint32)
+    return (halves[0] << np.uint32(24) | halves[1] << np.uint32(16)).view(np.float32)
+
+
+@contextmanager
+def _shared(spark: SparkSession, value) -> Iterator[Broadcast]:
+    """`value` for all tasks; its copies on every machine's disk are removed at the end."""
+    found = spark.sparkContext.broadcast(value)
+    try:
+        yield found
+    finally:
+        found.destroy()
+
+
+def fit_weights(texts: DataFrame, odds: Broadcast, damping: float = 0.5) -> np.ndarray:
     """Fit the feature weights to `texts` (text, step).
 
     In every step each task adds up slope and curvature over its texts of that
@@ -108,40 +132,41 @@ def fit_weights(texts: DataFrame, odds: np.ndarray, damping: float = 0.5) -> np.
     of the slope over the curvature so far, since the features of a choice share
     the error. All of these have the fixed size of the model.
     """
-    size = 1 << WEIGHT_BITS
+    spark, size = texts.sparkSession, 1 << WEIGHT_BITS
     weights, curvature = np.zeros(size, np.float32), np.ones(size, np.float32)
 
     def gradient(current):
         def work(batches):
-            total = np.zeros((2, size), np.float32)
+            # Slope and curvature of a weight lie side by side, as one complex number, so that both are found at once.
+            total = np.zeros(size, np.complex64)
             for part in slices(batches):
-                for _, _, side, _, score, used in choices(tokens(Texts(part.column("text"))), odds, current):
+                for _, _, side, _, score, used in choices(tokens(Texts(part.column("text"))), odds.value, current.value):
                     wrong = 1 / (1 + np.exp(score))
-                    slope, curve = side * wrong, wrong * (1 - wrong)
+                    both = np.empty(len(wrong), np.complex64)
+                    both.real, both.imag = side * wrong, wrong * (1 - wrong)
                     for cells in used:
-                        np.add.at(total[0], cells, slope)
-                        np.add.at(total[1], cells, curve)
-            # The upper half of a 32-bit float has its sign, exponent and seven more bits, enough for a step.
-            short = ((total.view(np.uint32) + np.uint32(0x8000)) >> np.uint32(16)).astype(np.uint16)
-            parts = np.split(short, CHUNKS, axis=1)
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(CHUNKS), pa.int32()), "sums": [p.tobytes() for p in parts]})
+                        np.add.at(total, cells, both)
+            parts = np.split(np.stack([total.real, total.imag]), CHUNKS, axis=1)
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(CHUNKS), pa.int32()),
+                                              "sums": [_pack(np.ascontiguousarray(p)) for p in parts]})
         return work
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, values in zip(batch.column("part").to_pylist(), batch.column("sums").to_pylist()):
-                sums[part] = sums.get(part, 0) + (np.frombuffer(values, np.uint16).astype(np.uint32) << np.uint32(16)).view(np.float32)
+                sums[part] = sums.get(part, 0) + _unpack(values, 2 * size // CHUNKS)
         yield pa.RecordBatch.from_pydict({"part": pa.array(list(sums), pa.int32()),
                                           "sums": pa.array([v.tobytes() for v in sums.values()], pa.binary())})
 
     # One task per core, since each sends as much as the model holds.
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = spark.sparkContext.defaultParallelism
     for step in range(STEPS):
-        sums = texts.where(F.col("step") == step).select("text").coalesce(tasks).mapInArrow(
-            gradient(weights), "part int, sums binary").repartition("part").mapInArrow(add, "part int, sums binary")
+        with _shared(spark, weights) as current:
+            sums = texts.where(F.col("step") == step).select("text").coalesce(tasks).mapInArrow(
+                gradient(current), "part int, sums binary").repartition("part").mapInArrow(add, "part int, sums binary").collect()
         slope = np.zeros(size, np.float32)
-        for row in sums.collect():
+        for row in sums:
             cells = slice(row.part * size // CHUNKS, (row.part + 1) * size // CHUNKS)
             slope[cells], more = np.frombuffer(row.sums, np.float32).reshape(2, -1)
             curvature[cells] += more
@@ -193,9 +218,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     unseen[END] = 0.5 / (size[END] + 1) if size[END] == 0 else 0.0
     smooth = total + 0.5 * (kinds + 1)
     codes = words.groupBy(F.col("word").bitwiseAND((1 << LEVELS) - 1).alias("code")).agg(F.sum("n").alias("n")).toArrow()
-    odds = frequencies(codes["code"].to_numpy(), codes["n"].to_numpy(), size + 0.5)
     class_score = _log10((size + 0.5) / (size + 0.5).sum())
-    weights = fit_weights(texts, odds)
     often = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     common, count = often["word"].to_numpy(), often["n"].to_numpy().astype(float)
     order = np.argsort(common)
@@ -205,16 +228,15 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         kind = word & (CLASSES - 1)
         return _log10(np.where(n > 0, n / np.maximum(size[kind], 1) * (1 - unseen[kind]), unseen[kind]))
 
-    common_base, common_within = _log10((count + 0.5) / smooth), within(common, count)
-
     def work(batches):
+        weights, common, common_base, common_within = model.value
         for part in slices(batches):
             found = tokens(Texts(part.column("text")))
             at = np.minimum(np.searchsorted(common, found.word), max(len(common) - 1, 0))
             known = common[at] == found.word if len(common) else np.zeros(len(at), bool)
             begin = np.concatenate([[0], found.ends[:-1] + 1])
             add = lambda values: np.add.reduceat(values.astype(np.float64), begin)
-            of_class, of_word = gains(found, odds, weights)
+            of_class, of_word = gains(found, odds.value, weights)
             own = class_score[found.kind] + of_class
             base = np.zeros(len(at))
             if len(common):
@@ -229,9 +251,11 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
                 names=["key", "doc_id", "n_tokens", "n_common", "common_base", "common_score", "rare", "gain"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = written(documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text").mapInArrow(
-        work, f"key bigint, doc_id {kind}, n_tokens bigint, n_common bigint, common_base double, common_score double, "
-              "rare array<bigint>, gain array<float>"), "common-scores")
+    with _shared(spark, frequencies(codes["code"].to_numpy(), codes["n"].to_numpy(), size + 0.5)) as odds, _shared(
+            spark, (fit_weights(texts, odds), common, _log10((count + 0.5) / smooth), within(common, count))) as model:
+        scored = written(documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text").mapInArrow(
+            work, f"key bigint, doc_id {kind}, n_tokens bigint, n_common bigint, common_base double, common_score double, "
+                  "rare array<bigint>, gain array<float>"), "common-scores")
     rare = scored.select("key", "rare", "gain").dropDuplicates(["key"]).select(
         "key", F.explode(F.arrays_zip("rare", "gain")).alias("r")).select("key", F.col("r.rare").alias("word"), "r.gain")
     n = F.coalesce("n", F.lit(0))

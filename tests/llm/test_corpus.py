@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -249,6 +250,23 @@ def test_words_of_one_ending_depend_on_the_word_before(spark):
     assert sum(10 ** rows[i] for i in range(300, 304)) <= 1
 
 
+def test_language_model_leaves_no_copies_of_its_weights_on_disk(spark):
+    from pyspark.sql import functions as F
+
+    # Spark keeps whatever the driver shares with tasks in this folder until it is destroyed.
+    folder = Path(spark.sparkContext._temp_dir)
+    held = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = held()
+    language_model.score_texts(documents(spark, ["dogs walking", "birds talking"] * 5), F.lit(True)).collect()
+    assert held() - before < 1 << 20
+
+
+def test_packed_sums_keep_sixteen_bits():
+    sums = np.array([[0, 1, -2.5, 1e-3], [3e8, -7e-9, 0.1, 255]], np.float32)
+    back = language_model._unpack(language_model._pack(sums), sums.size).reshape(2, -1)
+    assert np.allclose(back, sums, rtol=1 / 256, atol=0)
+
+
 def test_role_repair_is_the_cheapest_and_blocks_agree(spark):
     def cost(roles, to):
         state, total = chat.START, 0.0
